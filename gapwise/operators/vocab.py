@@ -124,20 +124,20 @@ def map_to_vocab(
     side = _lookup_side(side, params, broadcastable and not group_cols)
     out = df
     for i, c in enumerate(columns):
-        hit = f"_hit{i}"
+        hit = f"__vh{i}"
         right = side.select(
-            *[F.col(g).alias(f"_g{i}_{g}") for g in group_cols],
-            F.col("token").alias(f"_t{i}"),
+            *[F.col(g).alias(f"__vg{i}_{g}") for g in group_cols],
+            F.col("token").alias(f"__vt{i}"),
             F.col("_hit").alias(hit),
         )
-        cond = out[c] == right[f"_t{i}"]
+        cond = out[c] == right[f"__vt{i}"]
         for g in group_cols:
-            cond = cond & (out[g].eqNullSafe(right[f"_g{i}_{g}"]))
+            cond = cond & (out[g].eqNullSafe(right[f"__vg{i}_{g}"]))
         out = out.join(right, cond, "left")
         mapped: Column = F.when(F.col(hit), F.col(c)).otherwise(F.lit(params.unk))
         if keep_null:
             mapped = F.when(F.col(c).isNull(), F.lit(None).cast("string")).otherwise(mapped)
-        out = out.withColumn(c, mapped).drop(f"_t{i}", hit, *[f"_g{i}_{g}" for g in group_cols])
+        out = out.withColumn(c, mapped).drop(f"__vt{i}", hit, *[f"__vg{i}_{g}" for g in group_cols])
     return out
 
 
