@@ -76,6 +76,14 @@ def vocab_top_n(
     return above.unionByName(at)
 
 
+def capped_vocabulary(candidates: DataFrame, cap: int) -> tuple[DataFrame, int]:
+    """The capped vocabulary and V, with a single count when the cap does not bind."""
+    total = candidates.count()
+    if total <= cap:
+        return candidates, total
+    return vocab_top_n(candidates, cap), cap
+
+
 def build_vocabulary(
     tokens_df: DataFrame,
     params: ModelParams = DEFAULT,

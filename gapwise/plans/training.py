@@ -91,13 +91,19 @@ def train(
         tokens = weighted_subjects(corpus, params, text_col, group_cols).persist(
             StorageLevel.MEMORY_AND_DISK
         )
-    if vocab is None:
-        vocab = vc.build_vocabulary(tokens, params, weight_col="weight", group_cols=group_cols)
-    vocab = vocab.persist(StorageLevel.MEMORY_AND_DISK)
+    vocab_sizes = None
     if group_cols:
+        if vocab is None:
+            vocab = vc.build_vocabulary(tokens, params, weight_col="weight", group_cols=group_cols)
+        vocab = vocab.persist(StorageLevel.MEMORY_AND_DISK)
         vocab_size, vocab_sizes = None, vc.vocab_size(vocab, group_cols)
+    elif vocab is None:
+        counts = vc.token_counts(tokens, weight_col="weight")
+        candidates = vc.filter_vocab_candidates(counts, params).persist(StorageLevel.MEMORY_AND_DISK)
+        vocab, vocab_size = vc.capped_vocabulary(candidates, params.max_vocab_size)
     else:
-        vocab_size, vocab_sizes = vocab.count(), None
+        vocab = vocab.persist(StorageLevel.MEMORY_AND_DISK)
+        vocab_size = vocab.count()
     broadcastable = not group_cols and params.max_vocab_size <= params.broadcast_vocab_rows
     windows = ngo.mapped_windows(
         tokens,
