@@ -14,6 +14,7 @@ from gapwise.params import DEFAULT
 from gapwise.plans import keyed
 from gapwise.plans import training as tr
 from gapwise.sources.corpus import accounts, subject_lines
+from gapwise.jobs import reference_sql as rs
 
 # The first quarter of sends ends here (UTC).
 QUARTER_END = "2026-04-01"
@@ -167,3 +168,71 @@ def vocab_size_by_min_freq(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("min_term_freq").cast("int"),
         F.least(F.col("vocab_size"), F.lit(cap)).cast("long").alias("vocab_size"),
     )
+
+
+# Reference SQL (DuckDB) for the analysis jobs.
+_BOTH_PERIODS = (
+    "(SELECT 'before' AS part, * FROM subject_lines WHERE "
+    + rs.utc_before("sent_at", QUARTER_END)
+    + " UNION ALL SELECT 'after' AS part, * FROM subject_lines)"
+)
+HOT_CONTEXTS_SQL = rs.with_model(
+    "SELECT rank::INTEGER AS rank, masked_ngram, denominator FROM (SELECT *, row_number() OVER "
+    "(ORDER BY denominator DESC, masked_ngram) AS rank FROM totals) WHERE rank <= 100"
+)
+CONTEXT_STATS_SQL = rs.with_model(
+    "SELECT masked_ngram, sum(numerator)::BIGINT AS denominator, count(*)::BIGINT AS n_fillers, "
+    "count(*) FILTER (WHERE word NOT IN ('<unk>', '<sos>', '<eos>'))::BIGINT AS n_candidates, "
+    "coalesce(sum(numerator) FILTER (WHERE word = '<unk>'), 0)::DOUBLE / sum(numerator)::DOUBLE AS unk_share "
+    "FROM filler GROUP BY masked_ngram"
+)
+TOP_OOV_TOKENS_SQL = rs.with_model(
+    "SELECT rank::INTEGER AS rank, token, count FROM (SELECT *, row_number() OVER (ORDER BY count DESC, token) "
+    "AS rank FROM tok_counts WHERE token NOT IN (SELECT token FROM vocab)) WHERE rank <= 100"
+)
+OOV_RATE_BY_ACCOUNT_SQL = rs.with_model(
+    "SELECT p.account_id, a.industry, p.n_tokens, p.n_oov, p.n_oov::DOUBLE / p.n_tokens::DOUBLE AS oov_rate "
+    "FROM (SELECT k.account_id, count(*)::BIGINT AS n_tokens, count(*) FILTER (WHERE v.token IS NULL)::BIGINT AS n_oov "
+    "FROM pos JOIN kept k ON k.rid = pos.rid LEFT JOIN vocab v ON v.token = pos.t GROUP BY k.account_id) p "
+    "LEFT JOIN accounts a ON a.account_id = p.account_id"
+)
+NGRAM_COUNTS_BY_ACCOUNT_SQL = rs.with_model(
+    "SELECT k.account_id, q0 || ' ' || q1 || ' ' || q2 AS ngram, count(*)::BIGINT AS count "
+    "FROM grams JOIN kept k ON k.rid = grams.rid WHERE k.account_id IS NOT NULL GROUP BY ALL"
+)
+NGRAM_COUNTS_BY_MONTH_SQL = rs.with_model(
+    "SELECT date_trunc('month', k.sent_utc)::DATE AS month, q0 || ' ' || q1 || ' ' || q2 AS ngram, "
+    "count(*)::BIGINT AS count FROM grams JOIN kept k ON k.rid = grams.rid GROUP BY ALL"
+)
+VOCABULARY_DRIFT_BY_MONTH_SQL = rs.with_model(
+    "SELECT m.g AS month, "
+    "(SELECT count(*) FROM vocab c WHERE c.g = m.g)::BIGINT AS vocab_size, "
+    "(SELECT count(*) FROM vocab c WHERE c.g = m.g AND c.token NOT IN "
+    "(SELECT token FROM vocab p WHERE p.g = m.g - INTERVAL 1 MONTH))::BIGINT AS entering, "
+    "(SELECT count(*) FROM vocab p WHERE p.g = m.g - INTERVAL 1 MONTH AND p.token NOT IN "
+    "(SELECT token FROM vocab c WHERE c.g = m.g))::BIGINT AS leaving "
+    "FROM (SELECT DISTINCT date_trunc('month', sent_at AT TIME ZONE 'UTC')::DATE AS g FROM subject_lines) m",
+    key="date_trunc('month', sent_at AT TIME ZONE 'UTC')::DATE",
+)
+COMPARE_VOCABULARIES_SQL = rs.with_model(
+    "SELECT coalesce(b.token, a.token) AS token, CASE WHEN b.token IS NULL THEN 'added' "
+    "WHEN a.token IS NULL THEN 'removed' ELSE 'kept' END AS status, b.count AS count_before, a.count AS count_after "
+    "FROM (SELECT * FROM vocab WHERE g = 'before') b FULL OUTER JOIN (SELECT * FROM vocab WHERE g = 'after') a "
+    "ON a.token = b.token",
+    key="part",
+    table=_BOTH_PERIODS,
+)
+COMPARE_HINT_MODELS_SQL = rs.with_model(
+    "SELECT coalesce(b.masked_ngram, a.masked_ngram) AS masked_ngram, CASE WHEN b.w IS NULL THEN 'added' "
+    "WHEN a.w IS NULL THEN 'removed' ELSE 'changed' END AS status, b.w AS words_before, a.w AS words_after "
+    "FROM (SELECT masked_ngram, list(word ORDER BY rank) AS w FROM ranked WHERE g = 'before' GROUP BY 1) b "
+    "FULL OUTER JOIN (SELECT masked_ngram, list(word ORDER BY rank) AS w FROM ranked WHERE g = 'after' GROUP BY 1) a "
+    "ON a.masked_ngram = b.masked_ngram WHERE b.w IS NULL OR a.w IS NULL OR a.w <> b.w",
+    key="part",
+    table=_BOTH_PERIODS,
+)
+VOCAB_SIZE_BY_MIN_FREQ_SQL = rs.with_model(
+    "SELECT m::INTEGER AS min_term_freq, least((SELECT count(*) FROM tok_counts WHERE "
+    "regexp_full_match(token, '[a-zA-Z.?!]+') AND count >= m), 1000000)::BIGINT AS vocab_size "
+    "FROM range(1, 11) r(m)"
+)

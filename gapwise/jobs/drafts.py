@@ -9,6 +9,7 @@ from gapwise.operators import suggest as sg
 from gapwise.plans import suggestions as sug
 from gapwise.sources import model_store as store
 from gapwise.sources.corpus import draft_subjects
+from gapwise.jobs import reference_sql as rs
 
 
 def drafts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,3 +40,15 @@ def suggest_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store the model, read it back, and score every draft revision."""
     model_dir = train_model_dir(spark, data_dir)
     return sug.suggest_with_stored_model(spark, drafts(spark, data_dir), model_dir)
+
+
+# Reference SQL (DuckDB) for scoring drafts.
+OOV_REPLACE_NGRAM_SQL = rs.with_report(
+    "SELECT draft_id, revision, orig_ngram, orig_word, replaced_ngram FROM dmapped"
+)
+HINT_LOOKUP_SQL = rs.with_report(
+    "SELECT draft_id, revision, orig_ngram, masked_ngram, raw_hints AS hint_words FROM report"
+)
+SUGGEST_WORDS_SQL = rs.with_report(
+    "SELECT draft_id, revision, orig_ngram, masked_ngram, orig_word, hint_words FROM report"
+)

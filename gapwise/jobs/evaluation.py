@@ -15,6 +15,7 @@ from gapwise.params import DEFAULT
 from gapwise.plans import fit as ft
 from gapwise.plans import training as tr
 from gapwise.sources.corpus import subject_lines, word_picks
+from gapwise.jobs import reference_sql as rs
 
 # Sends before this instant (UTC) train; later sends are held out.
 HOLDOUT_START = "2026-05-01"
@@ -159,3 +160,54 @@ def tune_smoothing_k(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     best = Window.orderBy(F.desc_nulls_last("mean_log_prob"), F.asc("k"))
     return per_k.withColumn("chosen", F.row_number().over(best) == 1)
+
+
+# Reference SQL (DuckDB) for the evaluation jobs.
+_FIT_ROWS = (
+    "SELECT r.draft_id, r.revision, r.orig_ngram, r.m[2] AS word, "
+    "(coalesce(f.numerator, 0)::DOUBLE + 1.0) / (coalesce(t.denominator, 0)::DOUBLE + (SELECT v FROM vsize)::DOUBLE) AS fit "
+    "FROM report r LEFT JOIN filler f ON f.ngram = r.replaced_ngram "
+    "LEFT JOIN totals t ON t.masked_ngram = r.masked_ngram "
+    "WHERE len(r.m) = 3 AND split_part(r.masked_ngram, ' ', 2) = '#'"
+)
+WORD_FIT_SCORES_SQL = rs.with_report(_FIT_ROWS)
+SUBJECT_FIT_SCORE_SQL = rs.with_report(
+    "SELECT draft_id, revision, count(*)::BIGINT AS n_scored, avg(ln(fit)) AS mean_log_fit, min(fit) AS min_fit "
+    f"FROM ({_FIT_ROWS}) GROUP BY draft_id, revision"
+)
+TOP_ALTERNATIVES_SQL = rs.with_report(
+    "SELECT draft_id, revision, orig_ngram, orig_word, split_part(h, ':', 1) AS alternative, "
+    "split_part(h, ':', 2)::DOUBLE AS probability FROM ("
+    "SELECT *, list_filter(string_split(hint_words, ', '), lambda x: split_part(x, ':', 1) <> orig_word)[1] AS h "
+    "FROM report WHERE hint_words <> 'n/a') WHERE h IS NOT NULL"
+)
+HINT_HIT_RATE_ON_PICKS_SQL = rs.with_report(
+    "SELECT count(*)::BIGINT AS n_evaluated, count(*) FILTER (WHERE pos > 0)::BIGINT AS n_hits, "
+    "CASE WHEN count(*) = 0 THEN NULL ELSE (count(*) FILTER (WHERE pos > 0))::DOUBLE / count(*) END AS hit_rate, "
+    "avg(CASE WHEN pos > 0 THEN 1.0 / pos ELSE 0.0 END) AS mrr FROM ("
+    "SELECT list_position(list_transform(string_split(r.hint_words, ', '), lambda x: split_part(x, ':', 1)), "
+    "lower(trim(p.picked_word))) AS pos FROM word_picks p JOIN report r ON r.draft_id = p.draft_id "
+    "AND r.revision = p.revision AND r.orig_ngram = p.orig_ngram "
+    "WHERE p.picked_word IS NOT NULL AND r.hint_words <> 'n/a')"
+)
+HOLDOUT_HIT_RATE_SQL = (
+    "WITH "
+    + rs.model_ctes(where=rs.utc_before("sent_at", HOLDOUT_START))
+    + rs.held_out_ctes("NOT " + rs.utc_before("sent_at", HOLDOUT_START))
+    + "\nSELECT count(*)::BIGINT AS n_positions, "
+    "count(*) FILTER (WHERE h.masked_ngram IS NOT NULL)::BIGINT AS n_with_hints, "
+    "count(*) FILTER (WHERE r.word IS NOT NULL)::BIGINT AS n_hits, "
+    "(count(*) FILTER (WHERE r.word IS NOT NULL))::DOUBLE / count(*) AS hit_rate "
+    "FROM hgrams o LEFT JOIN hints h ON h.masked_ngram = o.masked_ngram "
+    "LEFT JOIN ranked r ON r.masked_ngram = o.masked_ngram AND r.word = o.word WHERE o.word <> '<unk>'"
+)
+TUNE_SMOOTHING_K_SQL = (
+    "WITH "
+    + rs.model_ctes(where=rs.utc_before("sent_at", HOLDOUT_START))
+    + rs.held_out_ctes("NOT " + rs.utc_before("sent_at", HOLDOUT_START))
+    + ",\nper_k AS (SELECT k, avg(ln((coalesce(f.numerator, 0)::DOUBLE + k) / "
+    "(coalesce(t.denominator, 0)::DOUBLE + k * (SELECT v FROM vsize)::DOUBLE))) AS mean_log_prob "
+    "FROM hgrams o LEFT JOIN filler f ON f.ngram = o.ngram LEFT JOIN totals t ON t.masked_ngram = o.masked_ngram, "
+    "(SELECT unnest([0.01, 0.1, 0.5, 1.0, 2.0]::DOUBLE[]) AS k) ks GROUP BY k)\n"
+    "SELECT k, mean_log_prob, row_number() OVER (ORDER BY mean_log_prob DESC, k) = 1 AS chosen FROM per_k"
+)

@@ -15,6 +15,7 @@ from gapwise.plans import training as tr
 from gapwise.sources import model_store as store
 from gapwise.sources.corpus import subject_lines, table_path
 from gapwise.sources.workspace import new_work_dir
+from gapwise.jobs import reference_sql as rs
 
 # The cap used by the capped-vocabulary job: small enough to bind on real corpora.
 TOP_N_CAP = 1_000
@@ -125,3 +126,40 @@ def train_model_dir(spark: SparkSession, data_dir: str, params: ModelParams = DE
     out = new_work_dir(spark, "hint-model")
     tr.train_and_save(spark, table_path(data_dir, "subject_lines"), out, params)
     return out
+
+
+# Reference SQL (DuckDB) for the vocabulary and training stages.
+TOKEN_COUNTS_SQL = rs.with_model("SELECT token, count FROM tok_counts")
+FILTER_VOCAB_CANDIDATES_SQL = rs.with_model("SELECT token, count FROM candidates")
+VOCAB_TOP_N_SQL = rs.with_model(
+    "SELECT token, count FROM (SELECT *, row_number() OVER (ORDER BY count DESC, token) AS rn "
+    f"FROM candidates) WHERE rn <= {TOP_N_CAP}"
+)
+BUILD_VOCABULARY_SQL = rs.with_model("SELECT token, count FROM vocab")
+VOCAB_SIZE_SQL = rs.with_model("SELECT count(*)::BIGINT AS vocab_size FROM vocab")
+PREDICTION_VOCAB_SQL = rs.with_model(
+    "SELECT token FROM vocab UNION SELECT unnest(['<sos>', '<eos>', '.', '?', '!', '$']) AS token"
+)
+OOV_REPLACE_TOKENS_SQL = rs.with_model(
+    "SELECT k.line_id, list(m.m ORDER BY m.i) AS tokens FROM mapped m JOIN kept k ON k.rid = m.rid "
+    "GROUP BY m.rid, k.line_id"
+)
+NGRAM_COUNTS_SQL = rs.with_model("SELECT ngram, numerator AS count FROM filler")
+NGRAM_MASK_SQL = rs.with_model("SELECT ngram, masked_ngram FROM filler")
+NGRAM_CENTER_WORD_SQL = rs.with_model("SELECT ngram, word FROM filler")
+CONTEXT_TOTALS_SQL = rs.with_model("SELECT masked_ngram, denominator FROM totals")
+ATTACH_CONTEXT_TOTALS_SQL = rs.with_model(
+    "SELECT ngram, masked_ngram, word, numerator, denominator FROM scored"
+)
+SMOOTHED_PROBABILITY_SQL = rs.with_model("SELECT masked_ngram, word, probability FROM scored")
+FILTER_SPECIAL_WORDS_SQL = rs.with_model(
+    "SELECT masked_ngram, word, probability FROM scored WHERE word NOT IN ('<unk>', '<sos>', '<eos>')"
+)
+HINTS_TOP_K_SQL = rs.with_model(
+    "SELECT masked_ngram, rank::INTEGER AS rank, word, probability FROM ranked"
+)
+HINT_FORMAT_SQL = rs.with_model(
+    f"SELECT masked_ngram, rank::INTEGER AS rank, word || ':' || ({rs.java_double_sql('probability')}) AS hint "
+    "FROM ranked"
+)
+TRAIN_HINT_MODEL_SQL = rs.with_model("SELECT masked_ngram, hint_words FROM hints")

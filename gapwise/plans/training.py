@@ -57,6 +57,16 @@ class HintModel:
         return F.col("vocab_size") if self.group_cols else F.lit(int(self.vocab_size))
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where null keys match (a null group is a group of its own)."""
+    renamed = right.select(*[F.col(c).alias(f"__r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(renamed[f"__r_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(renamed, cond, how).drop(*[f"__r_{k}" for k in keys])
+
+
 def weighted_subjects(
     corpus: DataFrame,
     params: ModelParams = DEFAULT,
@@ -131,11 +141,12 @@ def finish_model(
     candidates = sc.filter_special_words(filler, params)
     # Within a context the probability is monotone in the count, so rank by count.
     top = sc.hints_top_k(candidates, params, group_cols, score_col="numerator")
-    ranked = top.join(totals, [*group_cols, "masked_ngram"])
     if group_cols:
-        ranked = ranked.join(vocab_sizes, list(group_cols))
+        ranked = join_null_safe(top, totals, [*group_cols, "masked_ngram"])
+        ranked = join_null_safe(ranked, vocab_sizes, list(group_cols))
         v = F.col("vocab_size")
     else:
+        ranked = top.join(totals, "masked_ngram")
         v = F.lit(int(vocab_size))
     ranked = ranked.withColumn(
         "probability", sc.smoothed_probability(F.col("numerator"), F.col("denominator"), v, params.k)
@@ -149,9 +160,11 @@ def finish_model(
 def scored_fillers(model: HintModel) -> DataFrame:
     """Every observed context and centre word with count, total and probability."""
     g = list(model.group_cols)
-    joined = model.filler.join(model.totals, [*g, "masked_ngram"])
     if g:
-        joined = joined.join(model.vocab_sizes, g)
+        joined = join_null_safe(model.filler, model.totals, [*g, "masked_ngram"])
+        joined = join_null_safe(joined, model.vocab_sizes, g)
+    else:
+        joined = model.filler.join(model.totals, "masked_ngram")
     return joined.withColumn(
         "probability",
         sc.smoothed_probability(F.col("numerator"), F.col("denominator"), model.v_col(), model.params.k),
