@@ -10,11 +10,16 @@ versions are kept for inspection and recovery.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+_VERSION = re.compile(r"/v=(\d+)/")
+
+
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
@@ -27,13 +32,15 @@ def latest_version(
 ) -> int | None:
     """Highest committed version (below ``below``). ``marker`` names the table whose version
     folders mark completion: the commit rows, or a job's last-written table."""
-    commits = _read(spark, f"{root}/{marker}")
-    if commits is None:
+    table = _read(spark, f"{root}/{marker}")
+    if table is None:
         return None
+    # Versions come from the file listing, so a version whose table is empty still counts
+    # (Spark writes a schema-only file for an empty result) and no job is run.
+    found = {int(m.group(1)) for f in table.inputFiles() if (m := _VERSION.search(f))}
     if below is not None:
-        commits = commits.where(F.col("v") < below)
-    v = commits.agg(F.max("v")).first()[0]
-    return None if v is None else int(v)
+        found = {v for v in found if v < below}
+    return max(found) if found else None
 
 
 def read_version(spark: SparkSession, root: str, name: str, version: int) -> DataFrame:
