@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 PLACEHOLDER = "{{dynamic}}"
 # Characters the tokenizer keeps; every run of other characters becomes one space.
 DROPPED_RUN = r"[^\w.?!$ ]+"
-# Sentence punctuation that becomes a token of its own.
-SENTENCE_PUNCT = r"([.?!])"
 
 
 def _col(c: Column | str) -> Column:
@@ -40,8 +38,15 @@ def scrub(c: Column | str) -> Column:
 
 
 def detach_punctuation(c: Column | str) -> Column:
-    """Insert a space before every ``.``, ``?`` and ``!``."""
-    return F.regexp_replace(_col(c), SENTENCE_PUNCT, " $1")
+    """Insert a space before every ``.``, ``?`` and ``!``.
+
+    Each character is handled on its own, so three literal replacements equal the regular
+    expression ``([.?!]) -> ' $1'`` and avoid the regex engine.
+    """
+    out = _col(c)
+    for p in ".?!":
+        out = F.replace(out, F.lit(p), F.lit(" " + p))
+    return out
 
 
 def split_tokens(c: Column | str) -> Column:

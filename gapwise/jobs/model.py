@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +25,7 @@ def corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weighted_tokens(spark: SparkSession, data_dir: str, params: ModelParams = DEFAULT) -> DataFrame:
-    return tr.weighted_subjects(corpus(spark, data_dir), params).persist(StorageLevel.MEMORY_AND_DISK)
+    return tr.weighted_subjects(corpus(spark, data_dir), params)
 
 
 def model(spark: SparkSession, data_dir: str, params: ModelParams = DEFAULT) -> tr.HintModel:

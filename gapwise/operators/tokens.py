@@ -33,7 +33,11 @@ def tokenize(
     text_col: str = "subject",
     out: str = "tokens",
 ) -> DataFrame:
-    """Clean, split and length-filter a text column; the text column is dropped."""
+    """Clean, split and length-filter a text column; the text column is dropped.
+
+    Per-row use; plans that reuse tokens go through the cached, deduplicated subjects of
+    :func:`gapwise.plans.training.weighted_subjects` instead.
+    """
     return filter_min_tokens(add_tokens(df, text_col, out), params, out).drop(text_col)
 
 

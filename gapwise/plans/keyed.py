@@ -34,9 +34,7 @@ def keyed_counts(
     params: ModelParams = DEFAULT,
     text_col: str = "subject",
 ) -> KeyedCounts:
-    tokens = weighted_subjects(corpus, params, text_col, key_cols).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    tokens = weighted_subjects(corpus, params, text_col, key_cols)
     vocab = vc.build_vocabulary(tokens, params, weight_col="weight").persist(
         StorageLevel.MEMORY_AND_DISK
     )

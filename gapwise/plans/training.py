@@ -27,6 +27,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gapwise.functions import text as tx
 from gapwise.operators import ngrams as ngo
 from gapwise.operators import scoring as sc
 from gapwise.operators import tokens as tk
@@ -73,13 +74,22 @@ def weighted_subjects(
     text_col: str = "subject",
     group_cols: Sequence[str] = (),
 ) -> DataFrame:
-    """Distinct kept subjects with their number of copies: ``(group..., weight, tokens)``."""
+    """Distinct kept subjects with their number of copies: ``(group..., weight, tokens)``.
+
+    The token arrays are cached before the length filter. Without that barrier Catalyst
+    pushes the filter below the aggregate with the regex chain inlined several times, so
+    the chain would run repeatedly in the scan stage instead of once per distinct subject.
+    The cache is also what the vocabulary and n-gram passes both read.
+    """
     distinct = (
         corpus.where(F.col(text_col).isNotNull())
         .groupBy(*group_cols, text_col)
         .agg(F.count(F.lit(1)).alias("weight"))
     )
-    return tk.tokenize(distinct, params, text_col)
+    tokens = distinct.select(
+        *group_cols, "weight", tx.tokens_of(F.col(text_col)).alias("tokens")
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    return tk.filter_min_tokens(tokens, params)
 
 
 def train(
@@ -98,9 +108,7 @@ def train(
     """
     group_cols = tuple(group_cols)
     if tokens is None:
-        tokens = weighted_subjects(corpus, params, text_col, group_cols).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
+        tokens = weighted_subjects(corpus, params, text_col, group_cols)
     vocab_sizes = None
     if group_cols:
         if vocab is None:
@@ -188,7 +196,7 @@ def train_and_save(
     from gapwise.sources import model_store as store
 
     corpus = src.corpus_scan(spark, corpus_path, text_col)
-    tokens = weighted_subjects(corpus, params, text_col).persist(StorageLevel.MEMORY_AND_DISK)
+    tokens = weighted_subjects(corpus, params, text_col)
     vocab = vc.build_vocabulary(tokens, params, weight_col="weight")
     store.vocab_write(vocab, f"{model_dir}/vocabulary", num_files)
     stored_vocab = spark.read.parquet(f"{model_dir}/vocabulary")

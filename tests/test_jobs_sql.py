@@ -53,4 +53,4 @@ def test_odd_rows(spark, data_root, module, job):
 
 def test_duck_views(data_root):
     con = duck(os.path.join(data_root, "sf0.001"))
-    assert con.sql("SELECT count(*) FROM subject_lines").fetchone()[0] > 0
+    assert con.sql("SELECT count(*) FROM subject_lines").fetchall()[0][0] > 0
