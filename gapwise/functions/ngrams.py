@@ -22,10 +22,11 @@ def pad(tokens: Column, params: ModelParams) -> Column:
 
 
 def ngram_windows(tokens: Column, n: int) -> Column:
-    """Array of every run of ``n`` adjacent elements; empty when the array is shorter than ``n``."""
+    """Array of every run of ``n`` adjacent elements; empty when the array is shorter than ``n``
+    or null."""
     count = F.size(tokens) - n + 1
     return F.when(
-        count >= 1,
+        tokens.isNotNull() & (count >= 1),
         F.transform(F.sequence(F.lit(1), count), lambda i: F.slice(tokens, i, n)),
     ).otherwise(F.array().cast("array<array<string>>"))
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapwise.functions import ngrams as ng
+from gapwise.functions import text as tx
 from gapwise.operators import tokens as tk
 from gapwise.operators.vocab import map_to_vocab
 from gapwise.params import DEFAULT, ModelParams
@@ -24,10 +25,16 @@ def subject_distinct_ngrams(
     id_cols: Sequence[str] = ("draft_id", "revision"),
     text_col: str = "subject",
 ) -> DataFrame:
-    """``(ids..., orig_ngram)``: each row's distinct padded n-grams; exact copies collapse first."""
+    """``(ids..., orig_ngram)``: each row's distinct padded n-grams; exact copies collapse first.
+
+    Too-short rows get a null padded array, which yields no n-grams. Gating inside the
+    projection instead of filtering keeps Catalyst from pushing the regex chain into the
+    scan as a second evaluation below the deduplication.
+    """
     rows = drafts.select(*id_cols, text_col).dropDuplicates([*id_cols, text_col])
-    padded = tk.pad_tokens(tk.tokenize(rows, params, text_col), params)
-    return tk.distinct_ngrams(padded, params, "padded", keep=id_cols)
+    toks = tx.tokens_of(F.col(text_col))
+    padded = F.when(F.size(toks) >= params.min_tokens, ng.pad(toks, params))
+    return tk.distinct_ngrams(rows.select(*id_cols, padded.alias("padded")), params, "padded", keep=id_cols)
 
 
 def oov_replace_ngram(

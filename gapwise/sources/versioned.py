@@ -14,7 +14,6 @@ import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 _VERSION = re.compile(r"/v=(\d+)/")
