@@ -31,6 +31,13 @@ def ngram_windows(tokens: Column, n: int) -> Column:
     ).otherwise(F.array().cast("array<array<string>>"))
 
 
+def window_starts(tokens: Column, n: int) -> Column:
+    """1-based start positions of every run of ``n`` adjacent elements (empty or null when the
+    array is shorter or null). Exploding these and indexing the array stays inside whole-stage
+    code generation, unlike building the windows with a higher-order ``transform``."""
+    return F.when(F.size(tokens) >= n, F.sequence(F.lit(1), F.size(tokens) - n + 1))
+
+
 def context_of(parts: list[Column], params: ModelParams) -> Column:
     """Masked context string of one n-gram given as position columns: ``a # b``."""
     return F.concat_ws(

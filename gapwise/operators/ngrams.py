@@ -48,11 +48,12 @@ def mapped_windows(
     broadcastable: bool = True,
 ) -> DataFrame:
     """One row per n-gram occurrence with position columns ``p0..p{n-1}`` mapped to the vocabulary."""
-    windows = ng.ngram_windows(ng.pad(F.col(tokens_col), params), params.n)
+    from gapwise.operators.tokens import window_rows
+
     cols = position_cols(params)
-    exploded = tokens_df.select(*group_cols, *keep, F.explode(windows).alias("_w")).select(
-        *group_cols, *keep, *[F.col("_w")[i].alias(c) for i, c in enumerate(cols)]
-    )
+    exploded = window_rows(
+        tokens_df, ng.pad(F.col(tokens_col), params), params.n, (*group_cols, *keep)
+    ).drop("_pos")
     lookup = marker_tokens(vocab, params, group_cols)
     return map_to_vocab(
         exploded,

@@ -47,6 +47,22 @@ def pad_tokens(
     return df.withColumn(out, ng.pad(F.col(tokens_col), params))
 
 
+def window_rows(
+    df: DataFrame, tokens: F.Column, n: int, keep: Sequence[str] = ()
+) -> DataFrame:
+    """One row per run of ``n`` adjacent elements of ``tokens``: the kept columns, ``_pos``
+    (1-based start) and one column ``p0..p{n-1}`` per position."""
+    return (
+        df.select(*keep, tokens.alias("_arr"))
+        .select(*keep, "_arr", F.explode(ng.window_starts(F.col("_arr"), n)).alias("_pos"))
+        .select(
+            *keep,
+            "_pos",
+            *[F.element_at("_arr", F.col("_pos") + k).alias(f"p{k}") for k in range(n)],
+        )
+    )
+
+
 def ngram_generate(
     df: DataFrame,
     params: ModelParams = DEFAULT,
@@ -54,10 +70,11 @@ def ngram_generate(
     keep: Sequence[str] = (),
 ) -> DataFrame:
     """One row per run of ``n`` adjacent tokens: ``position`` (1-based) and the space-joined ``ngram``."""
-    windows = ng.ngram_windows(F.col(tokens_col), params.n)
-    return df.select(
-        *keep, F.posexplode(F.transform(windows, lambda w: F.array_join(w, " ")))
-    ).select(*keep, (F.col("pos") + 1).cast("int").alias("position"), F.col("col").alias("ngram"))
+    rows = window_rows(df, F.col(tokens_col), params.n, keep)
+    parts = [F.col(f"p{k}") for k in range(params.n)]
+    return rows.select(
+        *keep, F.col("_pos").cast("int").alias("position"), F.concat_ws(" ", *parts).alias("ngram")
+    )
 
 
 def distinct_ngrams(
