@@ -36,6 +36,29 @@ def hint_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def hint_coverage_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per writing account: how many distinct draft n-grams were scored and what share found
+    stored hints, to see whose wording the model serves poorly.
+
+    Columns: account_id, n_ngrams, n_with_hints, coverage (a double). A revision's account is
+    taken from its own rows (copies agree).
+    """
+    from pyspark.sql import functions as F
+
+    report = suggest_words(spark, data_dir)
+    owners = draft_subjects(spark, data_dir, "draft_id", "revision", "account_id").dropDuplicates(
+        ["draft_id", "revision"]
+    )
+    joined = report.join(owners, ["draft_id", "revision"])
+    hit = F.count(F.when(F.col("hint_words") != "n/a", 1)).cast("long")
+    n = F.count(F.lit(1)).cast("long")
+    return joined.groupBy("account_id").agg(
+        n.alias("n_ngrams"),
+        hit.alias("n_with_hints"),
+        (hit.cast("double") / n.cast("double")).alias("coverage"),
+    )
+
+
 def suggest_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store the model, read it back, and score every draft revision."""
     model_dir = train_model_dir(spark, data_dir)
@@ -52,3 +75,9 @@ HINT_LOOKUP_SQL = rs.with_report(
 SUGGEST_WORDS_SQL = rs.with_report(
     "SELECT draft_id, revision, orig_ngram, masked_ngram, orig_word, hint_words FROM report"
 )
+HINT_COVERAGE_BY_ACCOUNT_SQL = rs.with_report(
+    "SELECT o.account_id, count(*)::BIGINT AS n_ngrams, count(*) FILTER (WHERE r.hint_words <> 'n/a')::BIGINT "
+    "AS n_with_hints, (count(*) FILTER (WHERE r.hint_words <> 'n/a'))::DOUBLE / count(*) AS coverage "
+    "FROM report r JOIN (SELECT DISTINCT draft_id, revision, account_id FROM draft_subjects) o "
+    "ON o.draft_id = r.draft_id AND o.revision = r.revision GROUP BY o.account_id"
+)
