@@ -108,3 +108,22 @@ def test_upsert_keeps_latest_revision_in_any_order(spark, scratch_dir):
     b = {tuple(r) for r in reports.latest_report(spark, oldest_first).collect()}
     assert a == b
     assert {(r[0], r[1]) for r in a} == {(1, 2)}
+
+
+def test_stream_scoring_skips_reported_revisions(spark, scratch_dir):
+    corpus = spark.createDataFrame([(s,) for s in ["Check your account today"] * 6], "subject string")
+    corpus.write.parquet(f"{scratch_dir}/corpus")
+    training.train_and_save(spark, f"{scratch_dir}/corpus", f"{scratch_dir}/model")
+    schema = "draft_id long, revision int, subject string"
+    # Made-up drafts; revision (1, 1) is saved again in the second file.
+    first = spark.createDataFrame([(1, 1, "check your account today"), (2, 1, "hi")], schema)
+    second = spark.createDataFrame([(1, 1, "check your account today"), (1, 2, "your account today")], schema)
+    first.coalesce(1).write.parquet(f"{scratch_dir}/in/a")
+    second.coalesce(1).write.parquet(f"{scratch_dir}/in/b")
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch_dir}/in/*")
+    root = f"{scratch_dir}/tables"
+    reports.start_suggest_stream(spark, stream, f"{scratch_dir}/model", root, f"{scratch_dir}/ckpt").awaitTermination()
+    rows = reports.appended_report(spark, root).collect()
+    keys = [(r["draft_id"], r["revision"], r["orig_ngram"]) for r in rows]
+    assert len(keys) == len(set(keys))
+    assert {(d, v) for d, v, _ in keys} == {(1, 1), (1, 2)}
