@@ -59,6 +59,17 @@ def hint_coverage_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def subject_distinct_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each draft revision's distinct padded trigrams, before any mapping."""
+    return sg.subject_distinct_ngrams(drafts(spark, data_dir))
+
+
+def hint_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report columns with 'n/a' for contexts without hints (the scoring output)."""
+    model, mapped = _mapped(spark, data_dir)
+    return sg.hint_report(sg.hint_lookup(mapped, model.hints))
+
+
 def suggest_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store the model, read it back, and score every draft revision."""
     model_dir = train_model_dir(spark, data_dir)
@@ -81,3 +92,5 @@ HINT_COVERAGE_BY_ACCOUNT_SQL = rs.with_report(
     "FROM report r JOIN (SELECT DISTINCT draft_id, revision, account_id FROM draft_subjects) o "
     "ON o.draft_id = r.draft_id AND o.revision = r.revision GROUP BY o.account_id"
 )
+SUBJECT_DISTINCT_NGRAMS_SQL = rs.with_report("SELECT draft_id, revision, orig_ngram FROM dgrams")
+HINT_REPORT_SQL = SUGGEST_WORDS_SQL

@@ -11,6 +11,7 @@ from gapwise.operators import vocab as vc
 from gapwise.params import DEFAULT, ModelParams
 from gapwise.plans import training as tr
 from gapwise.sources import model_store as store
+from gapwise.sources.corpus import corpus_scan as src_corpus_scan
 from gapwise.sources.corpus import subject_lines, table_path
 from gapwise.sources.workspace import new_work_dir
 from gapwise.jobs import reference_sql as rs
@@ -119,6 +120,39 @@ def train_hint_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.hints_read(spark, f"{out}/hints")
 
 
+def corpus_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training input: the corpus table read with only its text column."""
+    return src_corpus_scan(spark, table_path(data_dir, "subject_lines"))
+
+
+def vocab_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the vocabulary as a single file (replacing earlier output) and read it back."""
+    out = new_work_dir(spark, "vocabulary")
+    store.vocab_write(vocabulary(spark, data_dir), out, num_files=1)
+    return spark.read.parquet(out)
+
+
+def hints_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the hint table (replacing earlier output) and read it back."""
+    out = new_work_dir(spark, "hints")
+    store.hints_write(model(spark, data_dir).hints, out)
+    return store.hints_read(spark, out)
+
+
+def vocab_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of a stored vocabulary, as scoring loads them."""
+    return store.vocab_read(spark, f"{train_model_dir(spark, data_dir)}/vocabulary")
+
+
+def hints_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    return store.hints_read(spark, f"{train_model_dir(spark, data_dir)}/hints")
+
+
+def hint_concat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranked, formatted hints joined per context, best first."""
+    return sc.hint_concat(sc.hint_format(model(spark, data_dir).ranked))
+
+
 def train_model_dir(spark: SparkSession, data_dir: str, params: ModelParams = DEFAULT) -> str:
     """Train and store a model for scoring jobs; returns its folder."""
     out = new_work_dir(spark, "hint-model")
@@ -161,3 +195,9 @@ HINT_FORMAT_SQL = rs.with_model(
     "FROM ranked"
 )
 TRAIN_HINT_MODEL_SQL = rs.with_model("SELECT masked_ngram, hint_words FROM hints")
+CORPUS_SCAN_SQL = "SELECT subject FROM subject_lines"
+VOCAB_WRITE_SQL = BUILD_VOCABULARY_SQL
+HINTS_WRITE_SQL = TRAIN_HINT_MODEL_SQL
+VOCAB_READ_SQL = rs.with_model("SELECT token FROM vocab")
+HINTS_READ_SQL = TRAIN_HINT_MODEL_SQL
+HINT_CONCAT_SQL = TRAIN_HINT_MODEL_SQL

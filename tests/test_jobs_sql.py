@@ -14,8 +14,10 @@ JOBS = {
     "model": ["token_counts", "filter_vocab_candidates", "vocab_top_n", "build_vocabulary", "vocab_size",
               "prediction_vocab", "oov_replace_tokens", "ngram_counts", "ngram_mask", "ngram_center_word",
               "context_totals", "attach_context_totals", "smoothed_probability", "filter_special_words",
-              "hints_top_k", "hint_format", "train_hint_model"],
-    "drafts": ["oov_replace_ngram", "hint_lookup", "suggest_words", "hint_coverage_by_account"],
+              "hints_top_k", "hint_format", "train_hint_model", "corpus_scan", "vocab_write", "hints_write",
+              "vocab_read", "hints_read", "hint_concat"],
+    "drafts": ["oov_replace_ngram", "hint_lookup", "suggest_words", "hint_coverage_by_account",
+               "subject_distinct_ngrams", "hint_report"],
     "analysis": ["hot_contexts", "context_stats", "top_oov_tokens", "oov_rate_by_account",
                  "ngram_counts_by_account", "ngram_counts_by_month", "vocabulary_drift_by_month",
                  "compare_vocabularies", "compare_hint_models", "vocab_size_by_min_freq"],
