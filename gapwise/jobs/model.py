@@ -51,7 +51,9 @@ def vocabulary(spark: SparkSession, data_dir: str, params: ModelParams = DEFAULT
 def build_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the vocabulary and store it (replacing earlier output); return the stored table."""
     out = new_work_dir(spark, "vocabulary")
-    store.vocab_write(vocabulary(spark, data_dir), out)
+    tokens = weighted_tokens(spark, data_dir)
+    store.vocab_write(vc.build_vocabulary(tokens, DEFAULT, weight_col="weight"), out)
+    tokens.unpersist()
     return spark.read.parquet(out)
 
 

@@ -54,6 +54,12 @@ class HintModel:
     def broadcastable(self) -> bool:
         return not self.group_cols and self.params.max_vocab_size <= self.params.broadcast_vocab_rows
 
+    def release(self) -> None:
+        """Drop the cached token and vocabulary tables (results stay correct, recomputed)."""
+        for df in (self.tokens, self.vocab):
+            if df is not None:
+                df.unpersist()
+
     def v_col(self):
         return F.col("vocab_size") if self.group_cols else F.lit(int(self.vocab_size))
 
@@ -74,22 +80,24 @@ def weighted_subjects(
     text_col: str = "subject",
     group_cols: Sequence[str] = (),
 ) -> DataFrame:
-    """Distinct kept subjects with their number of copies: ``(group..., weight, tokens)``.
-
-    The token arrays are cached before the length filter. Without that barrier Catalyst
-    pushes the filter below the aggregate with the regex chain inlined several times, so
-    the chain would run repeatedly in the scan stage instead of once per distinct subject.
-    The cache is also what the vocabulary and n-gram passes both read.
+    """Distinct subjects with their number of copies: ``(group..., weight, tokens)``, cached.
+
+    ``tokens`` is null for subjects under ``min_tokens`` tokens; every consumer explodes the
+    array, so such rows contribute nothing. Gating inside the projection rather than
+    filtering matters: Catalyst would push a length filter below the aggregate with the
+    regex chain inlined several times, running it repeatedly in the scan stage. The cached
+    table is what the vocabulary and n-gram passes both read; release it with
+    ``unpersist()`` (or :meth:`HintModel.release`) when done.
     """
     distinct = (
         corpus.where(F.col(text_col).isNotNull())
         .groupBy(*group_cols, text_col)
         .agg(F.count(F.lit(1)).alias("weight"))
     )
-    tokens = distinct.select(
-        *group_cols, "weight", tx.tokens_of(F.col(text_col)).alias("tokens")
+    toks = tx.tokens_of(F.col(text_col))
+    return distinct.select(
+        *group_cols, "weight", F.when(F.size(toks) >= params.min_tokens, toks).alias("tokens")
     ).persist(StorageLevel.MEMORY_AND_DISK)
-    return tk.filter_min_tokens(tokens, params)
 
 
 def train(
@@ -203,4 +211,5 @@ def train_and_save(
     model = train(corpus, params, text_col, vocab=stored_vocab, tokens=tokens)
     store.hints_write(model.hints, f"{model_dir}/hints", num_files)
     store.write_params(spark, params, model.vocab_size, f"{model_dir}/params")
+    model.release()
     return model
