@@ -94,10 +94,13 @@ def weighted_subjects(
         .groupBy(*group_cols, text_col)
         .agg(F.count(F.lit(1)).alias("weight"))
     )
-    toks = tx.tokens_of(F.col(text_col))
-    return distinct.select(
-        *group_cols, "weight", F.when(F.size(toks) >= params.min_tokens, toks).alias("tokens")
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    # Two projections: the optimizer keeps them apart rather than inline the regex chain
+    # into both the gate's condition and its value.
+    toks = distinct.select(*group_cols, "weight", tx.tokens_of(F.col(text_col)).alias("tokens"))
+    gated = F.when(F.size("tokens") >= params.min_tokens, F.col("tokens"))
+    return toks.select(*group_cols, "weight", gated.alias("tokens")).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
 
 
 def train(
