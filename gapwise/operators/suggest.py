@@ -32,9 +32,9 @@ def subject_distinct_ngrams(
     scan as a second evaluation below the deduplication.
     """
     rows = drafts.select(*id_cols, text_col).dropDuplicates([*id_cols, text_col])
-    toks = tx.tokens_of(F.col(text_col))
-    padded = F.when(F.size(toks) >= params.min_tokens, ng.pad(toks, params))
-    return tk.distinct_ngrams(rows.select(*id_cols, padded.alias("padded")), params, "padded", keep=id_cols)
+    toks = rows.select(*id_cols, tx.tokens_of(F.col(text_col)).alias("_toks"))
+    padded = F.when(F.size("_toks") >= params.min_tokens, ng.pad(F.col("_toks"), params))
+    return tk.distinct_ngrams(toks.select(*id_cols, padded.alias("padded")), params, "padded", keep=id_cols)
 
 
 def oov_replace_ngram(
