@@ -9,6 +9,7 @@ from gapwise.plans import suggestions as sug
 from gapwise.plans import training as tr
 from gapwise.sources import model_store as store
 
+# Made-up subject lines and drafts for these tests.
 CORPUS = (
     ["Check your account today"] * 6
     + ["Check your balance today"] * 5
@@ -150,6 +151,7 @@ def test_parameters(corpus, change, vocab_size, context, expected):
 
 
 def test_ties_broken_by_word(spark):
+    # Made-up corpus: seven fillers with equal counts.
     rows = [(f"pick {x} now",) for x in "abcdefg" for _ in range(5)]
     model = tr.train(spark.createDataFrame(rows, "subject string"))
     assert model.vocab_size == 9
@@ -168,6 +170,7 @@ def test_vocabulary_cap_threshold(spark):
 
 
 def test_grouped_training_matches_separate(spark):
+    # Made-up rows in two named groups and a null group.
     rows = [("x", s) for s in CORPUS] + [(None, "pick a now")] * 5 + [("y", "pick b now")] * 6
     df = spark.createDataFrame(rows, "grp string, subject string")
     grouped = tr.train(df, group_cols=("grp",)).hints

@@ -7,7 +7,7 @@ from gapwise.functions import text as tx
 from gapwise.operators import tokens as tk
 from gapwise.params import ModelParams
 
-# Input text, expected tokens, kept by the three-token minimum.
+# Made-up input texts, their expected tokens, and whether the three-token minimum keeps them.
 CASES = [
     ("Important messages regarding your checking account",
      ["important", "messages", "regarding", "your", "checking", "account"], True),
