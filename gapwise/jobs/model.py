@@ -119,7 +119,7 @@ def train_hint_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the corpus, store vocabulary and hints, and return the stored hint table."""
     out = new_work_dir(spark, "hint-model")
     tr.train_and_save(spark, table_path(data_dir, "subject_lines"), out, DEFAULT)
-    return store.hints_read(spark, f"{out}/hints")
+    return store.load_model(spark, out).hints
 
 
 def corpus_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,11 +143,15 @@ def hints_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vocab_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of a stored vocabulary, as scoring loads them."""
-    return store.vocab_read(spark, f"{train_model_dir(spark, data_dir)}/vocabulary")
+    model_dir = train_model_dir(spark, data_dir)
+    v = store.latest_version(spark, model_dir)
+    return store.vocab_read(spark, store.version_path(model_dir, "vocabulary", v))
 
 
 def hints_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    return store.hints_read(spark, f"{train_model_dir(spark, data_dir)}/hints")
+    model_dir = train_model_dir(spark, data_dir)
+    v = store.latest_version(spark, model_dir)
+    return store.hints_read(spark, store.version_path(model_dir, "hints", v))
 
 
 def hint_concat(spark: SparkSession, data_dir: str) -> DataFrame:

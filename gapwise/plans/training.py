@@ -201,18 +201,23 @@ def train_and_save(
     """Read a corpus, write its vocabulary, then train on that stored vocabulary and write hints.
 
     Reading the vocabulary back means it is evaluated once, for storage and for use alike.
-    Every write replaces earlier output, and the parameters are written last.
+    Each save is a new version of the model folder (see :mod:`gapwise.sources.model_store`);
+    the parameters are written last and make the version the one readers load.
     """
     from gapwise.sources import corpus as src
     from gapwise.sources import model_store as store
 
+    version = store.next_version(spark, model_dir)
     corpus = src.corpus_scan(spark, corpus_path, text_col)
     tokens = weighted_subjects(corpus, params, text_col)
     vocab = vc.build_vocabulary(tokens, params, weight_col="weight")
-    store.vocab_write(vocab, f"{model_dir}/vocabulary", num_files)
-    stored_vocab = spark.read.parquet(f"{model_dir}/vocabulary")
+    vocab_path = store.version_path(model_dir, "vocabulary", version)
+    store.vocab_write(vocab, vocab_path, num_files)
+    stored_vocab = spark.read.parquet(vocab_path)
     model = train(corpus, params, text_col, vocab=stored_vocab, tokens=tokens)
-    store.hints_write(model.hints, f"{model_dir}/hints", num_files)
-    store.write_params(spark, params, model.vocab_size, f"{model_dir}/params")
+    store.hints_write(model.hints, store.version_path(model_dir, "hints", version), num_files)
+    store.write_params(
+        spark, params, model.vocab_size, store.version_path(model_dir, "params", version)
+    )
     model.release()
     return model

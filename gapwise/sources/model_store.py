@@ -2,8 +2,10 @@
 
 The parameters (with V) are stored beside the two tables because they are no longer
 compile-time constants: a model scored with other parameters would silently give ``n/a``.
-Writes replace earlier output, so a rerun after a stop gives the same tables; the parameter
-file is written last and marks a complete model.
+A model folder holds versions: each save writes ``vocabulary/v=N`` and ``hints/v=N`` and
+then ``params/v=N``, which marks version N complete. Loading reads the newest complete
+version, so a new save replaces the model readers see without deleting earlier output, and
+a save stopped part-way is superseded by the next one.
 """
 
 from __future__ import annotations
@@ -64,10 +66,33 @@ def read_params(spark: SparkSession, path: str) -> tuple[ModelParams, int]:
     return ModelParams.from_json(row["params"]), int(row["vocab_size"])
 
 
+def latest_version(spark: SparkSession, model_dir: str) -> int | None:
+    from gapwise.sources import versioned as vt
+
+    try:
+        files = spark.read.text(f"{model_dir}/params").inputFiles()
+    except Exception:
+        return None
+    found = {int(m.group(1)) for f in files if (m := vt._VERSION.search(f))}
+    return max(found) if found else None
+
+
+def next_version(spark: SparkSession, model_dir: str) -> int:
+    v = latest_version(spark, model_dir)
+    return 0 if v is None else v + 1
+
+
+def version_path(model_dir: str, table: str, version: int) -> str:
+    return f"{model_dir}/{table}/v={version}"
+
+
 def load_model(spark: SparkSession, path: str) -> StoredModel:
-    params, v = read_params(spark, f"{path}/params")
-    vocab = spark.read.parquet(f"{path}/vocabulary").select("token", "count")
-    return StoredModel(params, v, vocab, hints_read(spark, f"{path}/hints"))
+    v = latest_version(spark, path)
+    if v is None:
+        raise FileNotFoundError(f"no complete model under {path}")
+    params, size = read_params(spark, version_path(path, "params", v))
+    vocab = spark.read.parquet(version_path(path, "vocabulary", v)).select("token", "count")
+    return StoredModel(params, size, vocab, hints_read(spark, version_path(path, "hints", v)))
 
 
 def vocab_count(vocab: DataFrame) -> int:

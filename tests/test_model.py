@@ -189,7 +189,8 @@ def test_save_and_load_round_trip(spark, corpus, scratch_dir):
     corpus.write.parquet(path)
     out = f"{scratch_dir}/model"
     tr.train_and_save(spark, path, out)
-    tr.train_and_save(spark, path, out, num_files=1)  # a rerun replaces earlier output
+    tr.train_and_save(spark, path, out, num_files=1)  # a rerun supersedes earlier output
+    assert store.latest_version(spark, out) == 1
     loaded = store.load_model(spark, out)
     assert loaded.vocab_size == 8 and loaded.params == ModelParams()
     assert {r["masked_ngram"]: r["hint_words"] for r in loaded.hints.collect()} == EXPECTED_HINTS
