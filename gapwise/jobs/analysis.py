@@ -58,7 +58,8 @@ def top_oov_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def oov_rate_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = subject_lines(spark, data_dir, "account_id", "subject")
     tokens = tr.weighted_subjects(lines, DEFAULT, group_cols=("account_id",))
-    vocab = vocabulary(spark, data_dir)
+    # Summed over accounts, the same weighted rows give the global vocabulary.
+    vocab = vc.build_vocabulary(tokens, DEFAULT, weight_col="weight")
     rates = keyed.oov_by_key(tokens, vocab, ["account_id"], DEFAULT)
     acc = accounts(spark, data_dir, "account_id", "industry")
     return rates.join(acc, "account_id", "left").select(
