@@ -13,7 +13,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gapwise.params import ModelParams
 
@@ -93,7 +92,3 @@ def load_model(spark: SparkSession, path: str) -> StoredModel:
     params, size = read_params(spark, version_path(path, "params", v))
     vocab = spark.read.parquet(version_path(path, "vocabulary", v)).select("token", "count")
     return StoredModel(params, size, vocab, hints_read(spark, version_path(path, "hints", v)))
-
-
-def vocab_count(vocab: DataFrame) -> int:
-    return int(vocab.agg(F.count_distinct("token")).first()[0])

@@ -54,7 +54,3 @@ def commit(spark: SparkSession, root: str, version: int, note: str = "") -> None
     spark.createDataFrame([(note,)], "note string").coalesce(1).write.mode("overwrite").parquet(
         f"{root}/_commits/v={version}"
     )
-
-
-def commit_notes(spark: SparkSession, root: str) -> DataFrame | None:
-    return _read(spark, f"{root}/_commits")
