@@ -156,18 +156,22 @@ def oov_replace_tokens(
     tokens_col: str = "tokens",
     *,
     broadcastable: bool = True,
+    group_cols: Sequence[str] = (),
 ) -> DataFrame:
     """Map tokens outside the vocabulary to ``unk``, keeping order and length.
 
     Tokens are exploded with their position, looked up, and regrouped by a per-row id that
-    carries the row's other columns; the regroup is the one shuffle, keyed by a unique id so
-    it cannot skew. Empty arrays stay empty.
+    carries the row's other columns; the regroup is keyed by a unique id so it cannot skew.
+    With ``group_cols`` each row is looked up in its own group's vocabulary. Empty arrays
+    stay empty.
     """
     others = [c for c in tokens_df.columns if c != tokens_col]
     exploded = tokens_df.withColumn("_row", F.monotonically_increasing_id()).select(
         "_row", *others, F.posexplode_outer(tokens_col).alias("_pos", "_tok")
     )
-    mapped = map_to_vocab(exploded, ["_tok"], vocab, params, broadcastable=broadcastable)
+    mapped = map_to_vocab(
+        exploded, ["_tok"], vocab, params, broadcastable=broadcastable, group_cols=group_cols
+    )
     pairs = F.array_sort(
         F.filter(F.collect_list(F.struct("_pos", "_tok")), lambda p: p["_pos"].isNotNull())
     )

@@ -27,6 +27,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gapwise.functions import ngrams as ng
 from gapwise.functions import text as tx
 from gapwise.operators import ngrams as ngo
 from gapwise.operators import scoring as sc
@@ -134,14 +135,24 @@ def train(
         vocab = vocab.persist(StorageLevel.MEMORY_AND_DISK)
         vocab_size = vocab.count()
     broadcastable = not group_cols and params.max_vocab_size <= params.broadcast_vocab_rows
-    windows = ngo.mapped_windows(
-        tokens,
-        vocab,
-        params,
-        keep=("weight",),
-        group_cols=group_cols,
-        broadcastable=broadcastable,
-    )
+    if group_cols:
+        # Per-group vocabularies cannot be broadcast: map each token once with a shuffle
+        # join on (group, token), regroup the rows, then window the mapped arrays. That
+        # shuffles token rows twice instead of every n-gram window once per position.
+        mapped = vc.oov_replace_tokens(
+            tokens.where(F.col("tokens").isNotNull()),
+            vocab,
+            params,
+            broadcastable=False,
+            group_cols=group_cols,
+        )
+        windows = tk.window_rows(
+            mapped, ng.pad(F.col("tokens"), params), params.n, (*group_cols, "weight")
+        ).drop("_pos")
+    else:
+        windows = ngo.mapped_windows(
+            tokens, vocab, params, keep=("weight",), broadcastable=broadcastable
+        )
     filler = ngo.filler_counts(windows, params, weight_col="weight", group_cols=group_cols)
     return finish_model(params, group_cols, tokens, vocab, vocab_size, vocab_sizes, filler)
 
