@@ -49,7 +49,10 @@ def context_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_oov_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = token_counts(spark, data_dir)
-    vocab = F.broadcast(vocabulary(spark, data_dir).select("token"))
+    vocab = vocabulary(spark, data_dir).select("token")
+    # The capped vocabulary is broadcast only while its cap is within the broadcast bound.
+    if DEFAULT.max_vocab_size <= DEFAULT.broadcast_vocab_rows:
+        vocab = F.broadcast(vocab)
     oov = counts.join(vocab, "token", "left_anti")
     top = _ranked_top(oov, [F.desc("count"), F.asc("token")])
     return top.select("rank", "token", "count")
