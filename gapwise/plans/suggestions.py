@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from gapwise.operators import suggest as sg
@@ -25,7 +26,8 @@ def mapped_draft_ngrams(
 ) -> DataFrame:
     """``(ids..., orig_ngram, orig_word, replaced_ngram, masked_ngram)`` for every draft."""
     ngrams = sg.subject_distinct_ngrams(drafts, params, id_cols, text_col)
-    token_set = vc.prediction_vocab(vocab, params)
+    # Built once and reused by the lookup of every n-gram position.
+    token_set = vc.prediction_vocab(vocab, params).persist(StorageLevel.MEMORY_AND_DISK)
     return sg.oov_replace_ngram(ngrams, token_set, params, broadcastable=broadcastable)
 
 
