@@ -9,7 +9,7 @@ from gapwise.functions.text import (
     strip_placeholder,
     tokens_of,
 )
-from gapwise.functions.ngrams import (
+from gapwise.functions.grams import (
     center_word_of,
     context_of,
     mask_parts,

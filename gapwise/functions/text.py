@@ -32,6 +32,11 @@ def strip_placeholder(c: Column | str) -> Column:
     return F.replace(_col(c), F.lit(PLACEHOLDER), F.lit(""))
 
 
+def trim_space(c: Column | str) -> Column:
+    """Remove white space of any kind from both ends."""
+    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
+
+
 def scrub(c: Column | str) -> Column:
     """Turn each run of characters the tokenizer does not keep into one space."""
     return F.regexp_replace(_col(c), DROPPED_RUN, " ")

@@ -6,9 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gapwise.functions.ngrams import utc_instant, utc_month
+from gapwise.functions.grams import utc_instant, utc_month
 from gapwise.jobs.model import corpus, model, token_counts, vocabulary
-from gapwise.operators import ngrams as ngo
+from gapwise.operators import grams as ngo
 from gapwise.operators import vocab as vc
 from gapwise.params import DEFAULT
 from gapwise.plans import keyed

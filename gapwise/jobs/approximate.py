@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapwise.jobs.model import model
-from gapwise.operators import ngrams as ngo
+from gapwise.operators import grams as ngo
 from gapwise.operators import tokens as tk
 from gapwise.params import DEFAULT
 from gapwise.plans import sketches

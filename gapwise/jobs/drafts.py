@@ -18,7 +18,7 @@ def drafts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _mapped(spark: SparkSession, data_dir: str):
     model = store.load_model(spark, train_model_dir(spark, data_dir))
-    mapped = sug.mapped_draft_ngrams(
+    mapped = sug.mapped_draft_grams(
         drafts(spark, data_dir), model.vocab, model.params, broadcastable=model.broadcastable
     )
     return model, mapped
@@ -40,7 +40,7 @@ def hint_coverage_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per writing account: how many distinct draft n-grams were scored and what share found
     stored hints, to see whose wording the model serves poorly.
 
-    Columns: account_id, n_ngrams, n_with_hints, coverage (a double). A revision's account is
+    Columns: account_id, n_grams, n_with_hints, coverage (a double). A revision's account is
     taken from its own rows (copies agree).
     """
     from pyspark.sql import functions as F
@@ -53,15 +53,15 @@ def hint_coverage_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
     hit = F.count(F.when(F.col("hint_words") != "n/a", 1)).cast("long")
     n = F.count(F.lit(1)).cast("long")
     return joined.groupBy("account_id").agg(
-        n.alias("n_ngrams"),
+        n.alias("n_grams"),
         hit.alias("n_with_hints"),
         (hit.cast("double") / n.cast("double")).alias("coverage"),
     )
 
 
-def subject_distinct_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
+def subject_distinct_trigrams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each draft revision's distinct padded trigrams, before any mapping."""
-    return sg.subject_distinct_ngrams(drafts(spark, data_dir))
+    return sg.subject_distinct_trigrams(drafts(spark, data_dir))
 
 
 def hint_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,10 +87,10 @@ SUGGEST_WORDS_SQL = rs.with_report(
     "SELECT draft_id, revision, orig_ngram, masked_ngram, orig_word, hint_words FROM report"
 )
 HINT_COVERAGE_BY_ACCOUNT_SQL = rs.with_report(
-    "SELECT o.account_id, count(*)::BIGINT AS n_ngrams, count(*) FILTER (WHERE r.hint_words <> 'n/a')::BIGINT "
+    "SELECT o.account_id, count(*)::BIGINT AS n_grams, count(*) FILTER (WHERE r.hint_words <> 'n/a')::BIGINT "
     "AS n_with_hints, (count(*) FILTER (WHERE r.hint_words <> 'n/a'))::DOUBLE / count(*) AS coverage "
     "FROM report r JOIN (SELECT DISTINCT draft_id, revision, account_id FROM draft_subjects) o "
     "ON o.draft_id = r.draft_id AND o.revision = r.revision GROUP BY o.account_id"
 )
-SUBJECT_DISTINCT_NGRAMS_SQL = rs.with_report("SELECT draft_id, revision, orig_ngram FROM dgrams")
+SUBJECT_DISTINCT_TRIGRAMS_SQL = rs.with_report("SELECT draft_id, revision, orig_ngram FROM dgrams")
 HINT_REPORT_SQL = SUGGEST_WORDS_SQL

@@ -6,10 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gapwise.functions.ngrams import utc_instant
+from gapwise.functions import text as tx
+from gapwise.functions.grams import utc_instant
 from gapwise.jobs.drafts import drafts, suggest_words
 from gapwise.jobs.model import model
-from gapwise.operators import ngrams as ngo
+from gapwise.operators import grams as ngo
 from gapwise.operators import scoring as sc
 from gapwise.params import DEFAULT
 from gapwise.plans import fit as ft
@@ -53,7 +54,7 @@ def _evaluated_picks(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("picked_word").isNotNull()
     )
     joined = picks.join(report, ["draft_id", "revision", "orig_ngram"])
-    picked = F.lower(F.trim(F.col("picked_word")))
+    picked = F.lower(tx.trim_space(F.col("picked_word")))
     return joined.withColumns(
         {
             "picked": picked,
@@ -121,7 +122,7 @@ def _held_out_counts(held: DataFrame, trained: tr.HintModel) -> DataFrame:
 
 def holdout_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     train_rows, held = _split_by_time(spark, data_dir)
-    trained = tr.train(train_rows, DEFAULT)
+    trained = tr.train(train_rows, DEFAULT).keep_counts()
     occ = _held_out_counts(held, trained).where(F.col("word") != DEFAULT.unk)
     with_hints = trained.hints.select("masked_ngram", F.lit(True).alias("_has"))
     hits = trained.ranked.select("masked_ngram", "word", F.lit(True).alias("_hit"))
@@ -138,7 +139,7 @@ def holdout_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_smoothing_k(spark: SparkSession, data_dir: str) -> DataFrame:
     train_rows, held = _split_by_time(spark, data_dir)
-    trained = tr.train(train_rows, DEFAULT)
+    trained = tr.train(train_rows, DEFAULT).keep_counts()
     occ = _held_out_counts(held, trained).withColumnRenamed("numerator", "n_occ")
     counts = trained.filler.select("masked_ngram", "word", F.col("numerator").alias("c"))
     joined = occ.join(counts, ["masked_ngram", "word"], "left").join(

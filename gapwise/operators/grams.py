@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gapwise.functions import ngrams as ng
+from gapwise.functions import grams as ng
 from gapwise.operators.vocab import map_to_vocab
 from gapwise.params import DEFAULT, ModelParams
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gapwise.functions.ngrams import shortest_double_string
+from gapwise.functions.grams import shortest_double_string
 from gapwise.params import DEFAULT, ModelParams
 
 

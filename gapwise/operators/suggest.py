@@ -12,14 +12,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapwise.functions import ngrams as ng
+from gapwise.functions import grams as ng
 from gapwise.functions import text as tx
 from gapwise.operators import tokens as tk
 from gapwise.operators.vocab import map_to_vocab
 from gapwise.params import DEFAULT, ModelParams
 
 
-def subject_distinct_ngrams(
+def subject_distinct_trigrams(
     drafts: DataFrame,
     params: ModelParams = DEFAULT,
     id_cols: Sequence[str] = ("draft_id", "revision"),
@@ -34,11 +34,11 @@ def subject_distinct_ngrams(
     rows = drafts.select(*id_cols, text_col).dropDuplicates([*id_cols, text_col])
     toks = rows.select(*id_cols, tx.tokens_of(F.col(text_col)).alias("_toks"))
     padded = F.when(F.size("_toks") >= params.min_tokens, ng.pad(F.col("_toks"), params))
-    return tk.distinct_ngrams(toks.select(*id_cols, padded.alias("padded")), params, "padded", keep=id_cols)
+    return tk.distinct_grams(toks.select(*id_cols, padded.alias("padded")), params, "padded", keep=id_cols)
 
 
 def oov_replace_ngram(
-    ngrams: DataFrame,
+    grams: DataFrame,
     token_set: DataFrame,
     params: ModelParams = DEFAULT,
     *,
@@ -51,7 +51,7 @@ def oov_replace_ngram(
     """
     parts = F.split(F.rtrim(F.col("orig_ngram")), " +")
     cols = [f"_q{i}" for i in range(params.n)]
-    df = ngrams.withColumns(
+    df = grams.withColumns(
         {
             "orig_word": F.regexp_extract(
                 "orig_ngram", ng.ngram_pattern(params), params.mask_index

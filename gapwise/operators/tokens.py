@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapwise.functions import ngrams as ng
+from gapwise.functions import grams as ng
 from gapwise.functions import text as tx
 from gapwise.params import DEFAULT, ModelParams
 
@@ -23,8 +23,14 @@ def add_tokens(df: DataFrame, text_col: str = "subject", out: str = "tokens") ->
 def filter_min_tokens(
     df: DataFrame, params: ModelParams = DEFAULT, tokens_col: str = "tokens"
 ) -> DataFrame:
-    """Keep rows with at least ``min_tokens`` tokens; a null array is dropped."""
-    return df.where(F.col(tokens_col).isNotNull() & (F.size(tokens_col) >= params.min_tokens))
+    """Keep rows with at least ``min_tokens`` tokens; a null array is dropped.
+
+    Rows that fail explode to nothing. A filter would be pushed below the tokenizer's
+    projection, which would then run again for the filter.
+    """
+    kept = F.when(F.size(tokens_col) >= params.min_tokens, F.array(tokens_col))
+    others = [c for c in df.columns if c != tokens_col]
+    return df.select(*others, F.explode(kept).alias(tokens_col)).select(*df.columns)
 
 
 def tokenize(
@@ -77,7 +83,7 @@ def ngram_generate(
     )
 
 
-def distinct_ngrams(
+def distinct_grams(
     df: DataFrame,
     params: ModelParams = DEFAULT,
     tokens_col: str = "padded",

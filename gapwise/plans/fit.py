@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapwise.functions.ngrams import MASK
+from gapwise.functions.grams import MASK
 from gapwise.operators.scoring import smoothed_probability
 from gapwise.plans import suggestions as sug
 from gapwise.plans.training import HintModel
@@ -22,8 +22,8 @@ def word_fit(
     N-grams with fewer than ``n`` parts (an empty leading token) carry no mask and are left
     out. Unseen n-grams count 0 and unseen contexts 0, so they score ``k / (k * V)``.
     """
-    p = model.params
-    mapped = sug.mapped_draft_ngrams(drafts, model.vocab, p, broadcastable=model.broadcastable, id_cols=id_cols)
+    p = model.keep_counts().params
+    mapped = sug.mapped_draft_grams(drafts, model.vocab, p, broadcastable=model.broadcastable, id_cols=id_cols)
     parts = F.split(F.col("masked_ngram"), " ")
     full = mapped.where((F.size(parts) == p.n) & (F.get(parts, p.mask_offset) == F.lit(MASK)))
     full = full.withColumn("word", F.get(F.split(F.col("replaced_ngram"), " "), p.mask_offset))

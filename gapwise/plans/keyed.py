@@ -14,7 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapwise.operators import ngrams as ngo
+from gapwise.operators import grams as ngo
 from gapwise.operators import vocab as vc
 from gapwise.params import DEFAULT, ModelParams
 from gapwise.plans.training import weighted_subjects

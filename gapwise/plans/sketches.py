@@ -1,9 +1,7 @@
 """Bounded-memory counting: mergeable heavy-hitter summaries and a count-min sketch.
 
-* Heavy hitters: each task keeps a Misra-Gries summary of at most ``k`` counters over its
-  Arrow batches (a decrement by the (k+1)-th largest count keeps it bounded); summaries from
-  all tasks are summed by token. A summary never overestimates and underestimates by at most
-  ``N / (k + 1)`` in total.
+* Heavy hitters: Spark's frequent-items sketch (``approx_top_k``), a bounded number of
+  counters in each task, merged by one aggregate.
 * Count-min sketch: ``depth`` rows of ``width`` counters filled by one aggregate keyed by
   (row, bucket), so its size is fixed whatever the corpus. Estimates never undercount; with
   ``width`` far above ``1 / eps`` an overcount beyond ``eps * N`` is vanishingly rare.
@@ -11,61 +9,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SUMMARY_SCHEMA = "token string, est_count long, is_total boolean"
-
-
-def _misra_gries(k: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            if batch.empty:
-                continue
-            total += int(batch["weight"].sum())
-            counts = batch.groupby("token", sort=False)["weight"].sum()
-            counters = counters.add(counts, fill_value=0).astype("int64")
-            if len(counters) > k:
-                cut = int(counters.nlargest(k + 1).iloc[-1])
-                counters = counters[counters > cut] - cut
-        out = pd.DataFrame(
-            {"token": counters.index.astype(object), "est_count": counters.values.astype("int64")}
-        )
-        out["is_total"] = False
-        yield pd.concat(
-            [out, pd.DataFrame({"token": [None], "est_count": [total], "is_total": [True]})],
-            ignore_index=True,
-        )
-
-    return run
-
-
-def heavy_hitters(
-    tokens: DataFrame, share: float, counters: int = 20_000, weight_col: str | None = None
-) -> DataFrame:
+def heavy_hitters(tokens: DataFrame, share: float, counters: int = 20_000) -> DataFrame:
     """Tokens whose share of all occurrences is at least ``share``: ``(token, est_count)``.
 
-    Reported when the estimate is at least ``share * N - N / (counters + 1)``, so every true
-    heavy hitter is kept; estimates are within ``N / (counters + 1)`` of the truth.
+    One aggregate keeps at most ``counters`` counters in each task. Estimates never undercount,
+    so every true heavy hitter is kept.
     """
-    weight = F.col(weight_col) if weight_col else F.lit(1)
-    rows = tokens.select(F.col("token"), weight.cast("long").alias("weight"))
-    summaries = rows.mapInPandas(_misra_gries(counters), SUMMARY_SCHEMA)
-    merged = (
-        summaries.groupBy("token", "is_total")
-        .agg(F.sum("est_count").alias("est_count"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    most = int(1 / share) + 1
+    found = tokens.where(F.col("token").isNotNull()).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.expr(f"approx_top_k(token, {most}, {max(counters, most)})").alias("top"),
     )
-    n = merged.where(F.col("is_total")).agg(F.sum("est_count")).first()[0] or 0
-    threshold = n * share - n / (counters + 1)
-    return merged.where(~F.col("is_total") & (F.col("est_count") >= F.lit(threshold))).select(
-        "token", F.col("est_count").cast("long")
+    return (
+        found.select("n", F.explode("top").alias("t"))
+        .where(F.col("t.count") >= F.col("n") * F.lit(share))
+        .select(F.col("t.item").alias("token"), F.col("t.count").cast("long").alias("est_count"))
     )
 
 
@@ -94,6 +56,8 @@ def count_min_estimates(
         )
         .groupBy(F.col("_c.row").alias("row"), F.col("_c.bucket").alias("bucket"))
         .agg(F.sum("_w").alias("cell"))
+        # Built once: each lookup below would otherwise build its own row from the corpus.
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     keys = rows.select("_key").distinct()
     est = keys

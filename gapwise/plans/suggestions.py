@@ -15,7 +15,7 @@ from gapwise.sources import model_store as store
 IDS = ("draft_id", "revision")
 
 
-def mapped_draft_ngrams(
+def mapped_draft_grams(
     drafts: DataFrame,
     vocab: DataFrame,
     params: ModelParams = DEFAULT,
@@ -25,10 +25,10 @@ def mapped_draft_ngrams(
     text_col: str = "subject",
 ) -> DataFrame:
     """``(ids..., orig_ngram, orig_word, replaced_ngram, masked_ngram)`` for every draft."""
-    ngrams = sg.subject_distinct_ngrams(drafts, params, id_cols, text_col)
+    grams = sg.subject_distinct_trigrams(drafts, params, id_cols, text_col)
     # Built once and reused by the lookup of every n-gram position.
     token_set = vc.prediction_vocab(vocab, params).persist(StorageLevel.MEMORY_AND_DISK)
-    return sg.oov_replace_ngram(ngrams, token_set, params, broadcastable=broadcastable)
+    return sg.oov_replace_ngram(grams, token_set, params, broadcastable=broadcastable)
 
 
 def suggest_words(
@@ -42,7 +42,7 @@ def suggest_words(
     text_col: str = "subject",
 ) -> DataFrame:
     """The report: for each distinct n-gram of each draft, the hints of its context or ``n/a``."""
-    mapped = mapped_draft_ngrams(
+    mapped = mapped_draft_grams(
         drafts, vocab, params, broadcastable=broadcastable, id_cols=id_cols, text_col=text_col
     )
     return sg.hint_report(sg.hint_lookup(mapped, hints), id_cols)

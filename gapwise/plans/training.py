@@ -10,8 +10,8 @@ Shape of the plan (global vocabulary):
 3. Explode padded windows into position columns and map each through one broadcast lookup
    table (the capped vocabulary plus the markers).
 4. Count by context and centre word: the first shuffle on n-gram keys.
-5. Totals per context, top-k per context (a partial group limit runs before the exchange),
-   join the two on the same partitioning, format, and concatenate per context.
+5. Totals and top-k per context as windows over one partitioning by context: the second
+   shuffle. Format, and concatenate per context.
 
 With ``group_cols`` (one model per locale or account) every aggregate and lookup is keyed by
 the group as well, and vocabulary lookups become shuffle joins because the vocabularies
@@ -27,9 +27,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapwise.functions import ngrams as ng
+from gapwise.functions import grams as ng
 from gapwise.functions import text as tx
-from gapwise.operators import ngrams as ngo
+from gapwise.operators import grams as ngo
 from gapwise.operators import scoring as sc
 from gapwise.operators import tokens as tk
 from gapwise.operators import vocab as vc
@@ -55,9 +55,14 @@ class HintModel:
     def broadcastable(self) -> bool:
         return not self.group_cols and self.params.max_vocab_size <= self.params.broadcast_vocab_rows
 
+    def keep_counts(self) -> HintModel:
+        """Cache the n-gram counts, for uses that derive several tables from them."""
+        self.filler.persist(StorageLevel.MEMORY_AND_DISK)
+        return self
+
     def release(self) -> None:
-        """Drop the cached token and vocabulary tables (results stay correct, recomputed)."""
-        for df in (self.tokens, self.vocab):
+        """Drop the cached tables (results stay correct, recomputed)."""
+        for df in (self.tokens, self.vocab, self.filler):
             if df is not None:
                 df.unpersist()
 
@@ -168,16 +173,13 @@ def finish_model(
 ) -> HintModel:
     """Totals, ranking and hint strings from filler counts (shared with incremental training)."""
     totals = ngo.context_totals(filler, group_cols)
-    candidates = sc.filter_special_words(filler, params)
-    # Within a context the probability is monotone in the count, so rank by count.
-    top = sc.hints_top_k(candidates, params, group_cols, score_col="numerator")
+    # Totals and ranks are windows over the same partitioning by context, so the counts are
+    # computed and shuffled once. Within a context the probability is monotone in the count.
+    candidates = sc.filter_special_words(ngo.attach_context_totals(filler, group_cols), params)
+    ranked = sc.hints_top_k(candidates, params, group_cols, score_col="numerator")
+    v = F.col("vocab_size") if group_cols else F.lit(int(vocab_size))
     if group_cols:
-        ranked = join_null_safe(top, totals, [*group_cols, "masked_ngram"])
         ranked = join_null_safe(ranked, vocab_sizes, list(group_cols))
-        v = F.col("vocab_size")
-    else:
-        ranked = top.join(totals, "masked_ngram")
-        v = F.lit(int(vocab_size))
     ranked = ranked.withColumn(
         "probability", sc.smoothed_probability(F.col("numerator"), F.col("denominator"), v, params.k)
     ).select(*group_cols, "masked_ngram", "rank", "word", "numerator", "denominator", "probability")
@@ -189,12 +191,9 @@ def finish_model(
 
 def scored_fillers(model: HintModel) -> DataFrame:
     """Every observed context and centre word with count, total and probability."""
-    g = list(model.group_cols)
-    if g:
-        joined = join_null_safe(model.filler, model.totals, [*g, "masked_ngram"])
-        joined = join_null_safe(joined, model.vocab_sizes, g)
-    else:
-        joined = model.filler.join(model.totals, "masked_ngram")
+    joined = ngo.attach_context_totals(model.filler, model.group_cols)
+    if model.group_cols:
+        joined = join_null_safe(joined, model.vocab_sizes, list(model.group_cols))
     return joined.withColumn(
         "probability",
         sc.smoothed_probability(F.col("numerator"), F.col("denominator"), model.v_col(), model.params.k),

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from gapwise.params import ModelParams
@@ -65,14 +66,19 @@ def read_params(spark: SparkSession, path: str) -> tuple[ModelParams, int]:
     return ModelParams.from_json(row["params"]), int(row["vocab_size"])
 
 
-def latest_version(spark: SparkSession, model_dir: str) -> int | None:
+def latest_version(spark: SparkSession, model_dir: str, below: int | None = None) -> int | None:
+    """The newest complete version, below ``below`` if given."""
     from gapwise.sources import versioned as vt
 
     try:
         files = spark.read.text(f"{model_dir}/params").inputFiles()
-    except Exception:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     found = {int(m.group(1)) for f in files if (m := vt._VERSION.search(f))}
+    if below is not None:
+        found = {v for v in found if v < below}
     return max(found) if found else None
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gapwise.functions.ngrams import utc_day
+from gapwise.functions.grams import utc_day
 from gapwise.operators import tokens as tk
 from gapwise.params import DEFAULT, ModelParams
 from gapwise.sources import versioned as vt

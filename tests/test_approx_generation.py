@@ -91,11 +91,30 @@ def test_greedy_completion_matches_brute_force(spark):
     assert got[1][0].startswith("check your account today")
 
 
+def test_rewrite_goes_on_until_no_swap_improves(spark):
+    # A made-up corpus in which one sequence of words is by far the most frequent.
+    corpus = spark.createDataFrame(
+        [(s,) for s in ["one two three four five six seven"] * 60 + ["ant bee cat dog eel fox gnu"] * 5]
+        + [(s,) for s in ["one bee three dog five fox seven"] * 6],
+        "subject string",
+    )
+    drafts = spark.createDataFrame(
+        [(1, 1, "one bee three dog five fox seven"), (2, 1, "one two three four five six seven")],
+        "draft_id long, revision int, subject string",
+    )
+    gen_rows = gen.greedy_rewrite(drafts, tr.train(corpus)).collect()
+    got = {r["draft_id"]: r for r in gen_rows}
+    assert got[1]["rewritten"] == "one two three four five six seven"
+    assert got[1]["n_replaced"] >= 3
+    assert got[2]["n_replaced"] == 0
+    again = spark.createDataFrame([(1, 1, got[1]["rewritten"])], "draft_id long, revision int, subject string")
+    assert gen.greedy_rewrite(again, tr.train(corpus)).first()["n_replaced"] == 0
+
+
 def test_rewrite_only_improves(spark, small):
     rows = generation.rewrite_subject_greedy(spark, small).collect()
     assert rows
     for r in rows:
-        assert 0 <= r["n_replaced"] <= generation.REWRITE_ROUNDS
         assert r["fit_after"] >= r["fit_before"]
         if r["n_replaced"] == 0:
             assert r["rewritten"] == r["original"]

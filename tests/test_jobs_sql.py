@@ -17,7 +17,7 @@ JOBS = {
               "hints_top_k", "hint_format", "train_hint_model", "corpus_scan", "vocab_write", "hints_write",
               "vocab_read", "hints_read", "hint_concat"],
     "drafts": ["oov_replace_ngram", "hint_lookup", "suggest_words", "hint_coverage_by_account",
-               "subject_distinct_ngrams", "hint_report"],
+               "subject_distinct_trigrams", "hint_report"],
     "analysis": ["hot_contexts", "context_stats", "top_oov_tokens", "oov_rate_by_account",
                  "ngram_counts_by_account", "ngram_counts_by_month", "vocabulary_drift_by_month",
                  "compare_vocabularies", "compare_hint_models", "vocab_size_by_min_freq"],

@@ -26,6 +26,25 @@ def test_training_plan(spark, small):
     assert "ReadSchema: struct<subject:string>" in plan
 
 
+def test_training_counts_the_corpus_once(spark, small):
+    from gapwise.jobs.model import corpus
+    from gapwise.plans import training as tr
+
+    hints = tr.train(corpus(spark, small)).hints
+    hints.collect()
+    plan = _plan(hints).split("Initial Plan")[0]
+    lines = plan.splitlines()
+    assert len([x for x in lines if "Generate explode" in x and "sequence(1" in x]) == 1
+    assert len([x for x in lines if "Exchange hashpartitioning(masked_ngram" in x]) == 2
+
+
+def test_tokenizer_runs_once_per_row(spark, small):
+    from gapwise.jobs import text
+
+    plan = _plan(text.tokenize(spark, small))
+    assert not [x for x in plan.splitlines() if "Filter" in x and "regexp_replace" in x]
+
+
 def test_scoring_plan(spark, small):
     plan = _plan(draft_jobs.suggest_words(spark, small))
     assert "EvalPython" not in plan
@@ -35,6 +54,12 @@ def test_scoring_plan(spark, small):
 def test_grouped_training_uses_no_broadcast_of_vocabularies(spark, small):
     from gapwise.jobs import variants
 
-    plan = _plan(variants.hint_model_per_account(spark, small))
+    # With automatic broadcasts off, only an explicit hint could still ask for one.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(variants.hint_model_per_account(spark, small))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "EvalPython" not in plan
+    assert "BroadcastHashJoin" not in plan
     assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan

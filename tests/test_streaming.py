@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gapwise.jobs.streams import ALLOWED_LATE_DAYS
 from gapwise.plans import training as tr
-from gapwise.sources import versioned as vt
+from gapwise.sources import model_store as store
 from gapwise.streaming import daily_counts, incremental, reports
 from gapwise.plans import training as training
 
@@ -71,7 +71,7 @@ def test_stream_training_equals_batch(spark, lines, scratch_dir):
         spark, _stream(spark, f"{scratch_dir}/in"), root, f"{scratch_dir}/ckpt"
     ).awaitTermination()
     assert _hints(incremental.published_hints(spark, root)) == _hints(tr.train(lines).hints)
-    assert vt.latest_version(spark, root, marker=incremental.MARKER) == 3
+    assert store.latest_version(spark, root) == 3
 
 
 def test_daily_update_equals_batch_and_restarts(spark, lines, scratch_dir):
@@ -85,6 +85,43 @@ def test_daily_update_equals_batch_and_restarts(spark, lines, scratch_dir):
     assert _hints(incremental.published_hints(spark, root)) == _hints(tr.train(lines).hints)
 
 
+def test_daily_update_fed_only_new_days(spark, lines, scratch_dir, monkeypatch):
+    monkeypatch.setattr(incremental, "DAYS_PER_SUM", 2)
+    root = f"{scratch_dir}/tables"
+    days = [r[0] for r in lines.select(F.to_date("ingested_at")).distinct().orderBy(F.to_date("ingested_at")).collect()]
+    for day in days:
+        incremental.update_daily(spark, lines.where(F.to_date("ingested_at") == F.lit(day)), root)
+    expected = tr.train(lines)
+    assert _hints(incremental.published_hints(spark, root)) == _hints(expected.hints)
+    # The stored model serves draft scoring, with its true vocabulary size.
+    model = store.load_model(spark, root)
+    assert model.vocab_size == expected.vocab_size
+    drafts = spark.createDataFrame([(1, 1, "check your account today")], "draft_id long, revision int, subject string")
+    assert reports.FixedModel(spark, root).score(drafts).where("hint_words != 'n/a'").count() > 0
+
+
+def test_daily_update_continues_after_a_stop(spark, lines, scratch_dir, monkeypatch):
+    root = f"{scratch_dir}/tables"
+    complete = incremental._complete
+
+    def stop_at_the_last_day(spark, root, version, params, size):
+        if version == _unix_day(9):
+            raise RuntimeError("stopped")
+        complete(spark, root, version, params, size)
+
+    monkeypatch.setattr(incremental, "_complete", stop_at_the_last_day)
+    with pytest.raises(RuntimeError):
+        incremental.update_daily(spark, lines, root)
+    monkeypatch.setattr(incremental, "_complete", complete)
+    assert store.latest_version(spark, root) < _unix_day(9)
+    assert incremental.update_daily(spark, lines, root) == _unix_day(9)
+    assert _hints(incremental.published_hints(spark, root)) == _hints(tr.train(lines).hints)
+
+
+def _unix_day(day):
+    return int(_ts(day).timestamp()) // 86400
+
+
 def test_upsert_keeps_latest_revision_in_any_order(spark, scratch_dir):
     corpus = spark.createDataFrame([(s,) for s in ["Check your account today"] * 6], "subject string")
     model_dir = f"{scratch_dir}/model"
