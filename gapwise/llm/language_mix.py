@@ -34,7 +34,7 @@ PENALTY = 3.0
 ROUNDS, MORE_ROUNDS = 8, 3
 
 
-def ngrams_of(text: str) -> Iterator[np.ndarray]:
+def grams_of(text: str) -> Iterator[np.ndarray]:
     """The bins of the text's n-grams, piece by piece; every character but letters is a blank."""
     for at in range(0, len(text), PIECE):
         # Two characters of the next piece complete the n-grams across the border.
@@ -48,8 +48,8 @@ def ngrams_of(text: str) -> Iterator[np.ndarray]:
 def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The bins that occur in a text, and how often each does."""
     if len(text) <= PIECE:
-        return np.unique(np.concatenate([*ngrams_of(text), np.empty(0, np.int64)]), return_counts=True)
-    total = sum(np.bincount(bins, minlength=BINS) for bins in ngrams_of(text))
+        return np.unique(np.concatenate([*grams_of(text), np.empty(0, np.int64)]), return_counts=True)
+    total = sum(np.bincount(bins, minlength=BINS) for bins in grams_of(text))
     return total.nonzero()[0], total[total > 0]
 
 
