@@ -36,6 +36,8 @@ BANDS, BAND_SLOTS = 25, 5
 SLOTS = BANDS * BAND_SLOTS
 #: Links whose estimate is further off than four standard errors need no closer look.
 SURELY, HARDLY = 0.95, 0.66
+#: Links to its most similar texts that each text of a bucket proposes, beside the forest.
+OWN_LINKS = 3
 #: Texts of a bucket that one task compares; larger buckets are compared block by block.
 BLOCK_ROWS = 1000
 
@@ -109,9 +111,11 @@ def sketches(docs: DataFrame) -> DataFrame:
 
 
 def strongest_links(slots: np.ndarray) -> Iterator[tuple[int, int, float]]:
-    """A maximum spanning forest over the estimated similarities of a bucket's texts.
+    """The links that hold a bucket's texts together, with their estimated similarities.
 
-    Every row joins by its best link to the rows joined before it (Prim's algorithm).
+    They are a maximum spanning forest, where every row joins by its best link to the rows
+    joined before it (Prim's algorithm), and each row's own best links, in case the overlap of
+    the texts refutes one of the forest.
     """
     best, link = np.full(len(slots), -1.0), np.zeros(len(slots), np.int64)
     left = np.ones(len(slots), bool)
@@ -119,6 +123,9 @@ def strongest_links(slots: np.ndarray) -> Iterator[tuple[int, int, float]]:
     for _ in range(len(slots) - 1):
         left[at] = False
         estimate = ((slots == slots[at]).mean(axis=1) - 1 / 256) / (1 - 1 / 256)
+        for other in np.argsort(-estimate, kind="stable")[: OWN_LINKS + 1].tolist():
+            if other != at and estimate[other] >= HARDLY:
+                yield at, other, float(estimate[other])
         nearer = left & (estimate > best)
         best[nearer], link[nearer] = estimate[nearer], at
         at = int(np.where(left, best, -2.0).argmax())
@@ -151,6 +158,7 @@ def candidate_links(texts: DataFrame) -> DataFrame:
     )
 
     def compare(bucket: pd.DataFrame) -> pd.DataFrame:
+        bucket = bucket.sort_values("id")  # ties are then decided alike in every run
         ids = bucket["id"].to_numpy()
         slots = np.frombuffer(b"".join(bucket["slots"]), np.uint8).reshape(len(ids), SLOTS)
         found = np.array([*strongest_links(slots)], float).reshape(-1, 3)
