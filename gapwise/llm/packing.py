@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapwise.llm.common import table
-from gapwise.llm.tokenizers_by_word import ByWord, load
+from gapwise.llm.tokenizers_by_word import MOST_CACHED, ByWord, load, merge, pre_tokens
 
 SEQUENCE_TOKENS = 2048
 #: Ends every document.
@@ -38,9 +38,20 @@ K1, B = 1.2, 0.75
 def _encoder(content: str) -> ByWord[bytes]:
     tokenizer = load(content)
 
-    def encode(words: list[str]) -> list[bytes]:
-        found = tokenizer.encode_batch(words, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+    merged: dict[str, bytes] = {}
+
+    def encode_merged(pre_token: str) -> bytes:
+        if len(merged) > MOST_CACHED:
+            merged.clear()
+        merged[pre_token] = ids = np.array(merge(tokenizer, pre_token), "<u4").tobytes()
+        return ids
+
+    def encode(words: list[str]) -> Iterator[bytes]:
+        for word in words:
+            if (found := pre_tokens(word)) is None:
+                yield np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+            else:
+                yield b"".join([merged.get(p) or encode_merged(p) for p in found])
 
     return ByWord(encode)
 

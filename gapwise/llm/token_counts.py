@@ -16,20 +16,15 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers.pre_tokenizers import ByteLevel
 
 from gapwise.llm.common import table
-from gapwise.llm.tokenizers_by_word import MOST_CACHED, ByWord, load
+from gapwise.llm.tokenizers_by_word import MOST_CACHED, PRE_TOKEN, ByWord, load, merge, pre_tokens
 
 #: Longest document that fits the model's context.
 CONTEXT_TOKENS = 2048
 
-#: How the vocabulary's pre-tokenizer splits a lower-case text.
-PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
-
 
 def whole_tokens(content: str) -> frozenset[str]:
     """The lower-case pre-tokens that the tokenizer encodes as exactly one token."""
@@ -50,28 +45,19 @@ def _counter(content: str, whole: frozenset[str]) -> ByWord[int]:
     tokenizer = load(content)
     merged: dict[str, int] = {}
 
-    def pieces(word: str) -> list[str] | None:
-        # Beyond Latin letters, and where a special token may hide, the tokenizer sees the word.
-        if word.isprintable() and "<|" not in word and (word.isascii() or max(word) <= "ſ"):
-            word = word.lower()
-            return [word] if word.isalpha() else PRE_TOKEN.findall(word)
-        return None
-
-    def merge(pre_token: str) -> int:
+    def count_merged(pre_token: str) -> int:
         if len(merged) > MOST_CACHED:
             merged.clear()
-        spelled = pre_token if pre_token.isascii() else as_bytes.pre_tokenize_str(pre_token)[0][0]
-        merged[pre_token] = n = len(tokenizer.model.tokenize(spelled))
+        merged[pre_token] = n = len(merge(tokenizer, pre_token))
         return n
 
     def count(words: list[str]) -> Iterator[int]:
         for word in words:
-            if (found := pieces(word)) is None:
+            if (found := pre_tokens(word)) is None:
                 yield len(tokenizer.encode(word, add_special_tokens=False).ids)
             else:
-                yield sum(1 if p in whole else merged.get(p) or merge(p) for p in found)
+                yield sum(1 if p in whole else merged.get(p) or count_merged(p) for p in found)
 
-    as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
     return ByWord(count)
 
 

@@ -9,7 +9,9 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from typing import Generic, TypeVar
 
+import regex
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 T = TypeVar("T")
 
@@ -21,6 +23,28 @@ MOST_CACHED = 400_000
 _SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
 
 
+#: How the vocabulary's pre-tokenizer splits a lower-case text.
+PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+_AS_BYTES = ByteLevel(add_prefix_space=False, use_regex=False)
+
+
+def pre_tokens(word: str) -> list[str] | None:
+    """The parts of a word that are merged on their own; None where the tokenizer must decide.
+
+    That is so beyond Latin letters, and where a special token may hide.
+    """
+    if word.isprintable() and "<|" not in word and (word.isascii() or max(word) <= "ſ"):
+        word = word.lower()
+        return [word] if word.isalpha() else PRE_TOKEN.findall(word)
+    return None
+
+
+def merge(tokenizer: Tokenizer, pre_token: str) -> list[int]:
+    """The tokens of one pre-token."""
+    spelled = pre_token if pre_token.isascii() else _AS_BYTES.pre_tokenize_str(pre_token)[0][0]
+    return [t.id for t in tokenizer.model.tokenize(spelled)]
+
+
 def load(content: str) -> Tokenizer:
     """A tokenizer from the text of its .json file; refuses one that white space affects."""
     tokenizer = Tokenizer.from_str(content)
