@@ -66,10 +66,14 @@ class Index:
         doc = np.repeat(np.arange(len(docs)), sizes)
         term, times = (np.concatenate(x) for x in zip(*found, strict=True))
         lengths = np.array([len(d) for d in docs], float)
+        # Tokens of more than half of the documents tell none apart.
+        common = 2 * np.bincount(term) > len(docs)
         order = np.argsort(term, kind="stable")
+        order = order[~common[term[order]]]
         self.doc, times = doc[order], times[order]
-        self.ends = np.concatenate([[0], np.bincount(term).cumsum()])
-        n = np.diff(self.ends)[term[order]]
+        found_in = np.bincount(term[order], minlength=len(common))
+        self.ends = np.concatenate([[0], found_in.cumsum()])
+        n = found_in[term[order]]
         rarity = np.log1p((len(docs) - n + 0.5) / (n + 0.5))
         norm = K1 * (1 - B + B * lengths[self.doc] / lengths.mean())
         self.weight = rarity * times * (K1 + 1) / (times + norm)
