@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapwise.llm.common import table
-from gapwise.llm.tokenizers_by_word import MOST_CACHED, ByWord, load, merge, pre_tokens
+from gapwise.llm.tokenizers_by_word import MOST_CACHED, ByWord, load, merger, pre_tokens
 
 SEQUENCE_TOKENS = 2048
 #: Ends every document.
@@ -37,13 +37,14 @@ K1, B = 1.2, 0.75
 @lru_cache(maxsize=2)
 def _encoder(content: str) -> ByWord[bytes]:
     tokenizer = load(content)
-
+    merge = merger(tokenizer)
+    id_bytes = [i.to_bytes(4, "little") for i in range(tokenizer.get_vocab_size())]
     merged: dict[str, bytes] = {}
 
     def encode_merged(pre_token: str) -> bytes:
         if len(merged) > MOST_CACHED:
             merged.clear()
-        merged[pre_token] = ids = np.array(merge(tokenizer, pre_token), "<u4").tobytes()
+        merged[pre_token] = ids = b"".join([id_bytes[t.id] for t in merge(pre_token)])
         return ids
 
     def encode(words: list[str]) -> Iterator[bytes]:
@@ -93,8 +94,8 @@ def fill(docs: list[np.ndarray], length: int = SEQUENCE_TOKENS) -> Iterator[tupl
     sequence, offset = 0, 0
 
     def neighbours(seed: int) -> Iterator[int]:
-        scores = np.where(unused, index.scores(seed), -1.0)
-        for doc in np.argsort(-scores, kind="stable")[: unused.sum()].tolist():
+        left = np.flatnonzero(unused)
+        for doc in left[np.argsort(-index.scores(seed)[left], kind="stable")].tolist():
             if unused[doc]:
                 yield doc
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapwise.llm.common import table
-from gapwise.llm.tokenizers_by_word import MOST_CACHED, PRE_TOKEN, ByWord, load, merge, pre_tokens
+from gapwise.llm.tokenizers_by_word import MOST_CACHED, PRE_TOKEN, ByWord, load, merger, pre_tokens
 
 #: Longest document that fits the model's context.
 CONTEXT_TOKENS = 2048
@@ -43,12 +43,13 @@ def whole_tokens(content: str) -> frozenset[str]:
 @lru_cache(maxsize=2)
 def _counter(content: str, whole: frozenset[str]) -> ByWord[int]:
     tokenizer = load(content)
+    merge = merger(tokenizer)
     merged: dict[str, int] = {}
 
     def count_merged(pre_token: str) -> int:
         if len(merged) > MOST_CACHED:
             merged.clear()
-        merged[pre_token] = n = len(merge(tokenizer, pre_token))
+        merged[pre_token] = n = len(merge(pre_token))
         return n
 
     def count(words: list[str]) -> Iterator[int]:

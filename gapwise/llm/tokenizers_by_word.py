@@ -10,14 +10,14 @@ from collections.abc import Callable, Iterable
 from typing import Generic, TypeVar
 
 import regex
-from tokenizers import Tokenizer
+from tokenizers import Token, Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 T = TypeVar("T")
 
-#: Words longer than this are not cached; entries kept before the cache starts afresh.
-LONGEST_CACHED = 48
-MOST_CACHED = 400_000
+#: Entries, and characters in their words, that a cache may hold before it starts afresh.
+MOST_CACHED = 600_000
+MOST_CACHED_CHARACTERS = 16_000_000
 
 #: ``str.split`` also splits at these; for the tokenizer they are ordinary characters.
 _SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
@@ -26,6 +26,10 @@ _SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
 #: How the vocabulary's pre-tokenizer splits a lower-case text.
 PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 _AS_BYTES = ByteLevel(add_prefix_space=False, use_regex=False)
+#: How the vocabulary spells the Latin letters beyond ASCII, each by its UTF-8 bytes.
+_SPELLED = str.maketrans(
+    {c: _AS_BYTES.pre_tokenize_str(c)[0][0] for code in range(0x80, 0x180) for c in chr(code).lower() if c > "\x7f"}
+)
 
 
 def pre_tokens(word: str) -> list[str] | None:
@@ -39,10 +43,10 @@ def pre_tokens(word: str) -> list[str] | None:
     return None
 
 
-def merge(tokenizer: Tokenizer, pre_token: str) -> list[int]:
-    """The tokens of one pre-token."""
-    spelled = pre_token if pre_token.isascii() else _AS_BYTES.pre_tokenize_str(pre_token)[0][0]
-    return [t.id for t in tokenizer.model.tokenize(spelled)]
+def merger(tokenizer: Tokenizer) -> Callable[[str], list[Token]]:
+    """What turns one pre-token into its tokens."""
+    merge = tokenizer.model.tokenize
+    return lambda pre_token: merge(pre_token if pre_token.isascii() else pre_token.translate(_SPELLED))
 
 
 def load(content: str) -> Tokenizer:
@@ -63,19 +67,17 @@ class ByWord(Generic[T]):
     def __init__(self, resolve: Callable[[list[str]], Iterable[T]]):
         self.resolve = resolve
         self.known: dict[str, T] = {}
+        self.characters = 0
 
     def of(self, text: str) -> list[T]:
         """The values of the text's words in order; all of a text that can't be split as one."""
         words = [text] if any(c in text for c in _SEPARATORS) else text.split()
         known = self.known
-        try:
-            return [known[w] for w in words]
-        except KeyError:
-            pass
-        new = [w for w in dict.fromkeys(words) if w not in known]
-        found = dict(zip(new, self.resolve(new), strict=True))
-        values = [found[w] if w in found else known[w] for w in words]
-        if len(known) + len(found) > MOST_CACHED:
+        if new := list(set(words).difference(known)):
+            known.update(zip(new, self.resolve(new), strict=True))
+            self.characters += sum(map(len, new))
+        values = [known[w] for w in words]
+        if len(known) > MOST_CACHED or self.characters > MOST_CACHED_CHARACTERS:
             known.clear()
-        known.update((w, v) for w, v in found.items() if len(w) <= LONGEST_CACHED)
+            self.characters = 0
         return values
