@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gapwise.jobs.model import train_model_dir
+from gapwise.jobs.variants import BIGRAM_HINTS_SQL, bigram_hints
 from gapwise.operators import suggest as sg
 from gapwise.plans import suggestions as sug
 from gapwise.sources import model_store as store
@@ -76,6 +77,11 @@ def suggest_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return sug.suggest_with_stored_model(spark, drafts(spark, data_dir), model_dir)
 
 
+def hint_backoff_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hints for every draft n-gram, from the word before the gap where its context has none."""
+    return sug.back_off(suggest_words(spark, data_dir), bigram_hints(spark, data_dir))
+
+
 # Reference SQL (DuckDB) for scoring drafts.
 OOV_REPLACE_NGRAM_SQL = rs.with_report(
     "SELECT draft_id, revision, orig_ngram, orig_word, replaced_ngram FROM dmapped"
@@ -94,3 +100,10 @@ HINT_COVERAGE_BY_ACCOUNT_SQL = rs.with_report(
 )
 SUBJECT_DISTINCT_TRIGRAMS_SQL = rs.with_report("SELECT draft_id, revision, orig_ngram FROM dgrams")
 HINT_REPORT_SQL = SUGGEST_WORDS_SQL
+HINT_BACKOFF_LOOKUP_SQL = rs.with_report(
+    "SELECT r.draft_id, r.revision, r.orig_ngram, r.masked_ngram, r.orig_word, "
+    "CASE WHEN r.hint_words <> 'n/a' THEN r.hint_words ELSE coalesce(b.hint_words, 'n/a') END AS hint_words, "
+    "CASE WHEN r.hint_words <> 'n/a' THEN 'exact' WHEN b.hint_words IS NOT NULL THEN 'backoff' ELSE 'none' END "
+    f"AS source FROM report r LEFT JOIN ({BIGRAM_HINTS_SQL}) b ON len(string_split(r.masked_ngram, ' ')) = 3 "
+    "AND split_part(r.masked_ngram, ' ', 2) = '#' AND b.masked_ngram = split_part(r.masked_ngram, ' ', 1) || ' #'"
+)

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gapwise.operators import suggest as sg
 from gapwise.operators import vocab as vc
@@ -66,3 +67,21 @@ def suggest_with_stored_model(
         id_cols=id_cols,
         text_col=text_col,
     )
+
+
+def back_off(report: DataFrame, left_hints: DataFrame) -> DataFrame:
+    """Fill rows without hints from the hints for the word before the gap alone.
+
+    ``report`` is the output of :func:`suggest_words` for trigrams, ``left_hints`` the hint table
+    of a ``BIGRAM`` model. Adds ``source``: 'exact', 'backoff', or 'none' where both lack hints.
+    """
+    left = left_hints.select(F.col("masked_ngram").alias("_left"), F.col("hint_words").alias("_left_hints"))
+    # Empty, and so without a match, unless the context has a word on either side of the gap.
+    before_gap = F.regexp_extract("masked_ngram", "^([^ ]+ #) [^ ]+$", 1)
+    exact = F.col("hint_words") != "n/a"
+    joined = report.withColumn("_before_gap", before_gap).join(left, F.col("_before_gap") == F.col("_left"), "left")
+    source = F.when(exact, "exact").when(F.col("_left_hints").isNotNull(), "backoff").otherwise("none")
+    hints = F.when(exact, F.col("hint_words")).otherwise(F.coalesce("_left_hints", F.lit("n/a")))
+    return joined.select(
+        *[c for c in report.columns if c != "hint_words"], hints.alias("hint_words"), source.alias("source")
+    )

@@ -17,7 +17,7 @@ JOBS = {
               "hints_top_k", "hint_format", "train_hint_model", "corpus_scan", "vocab_write", "hints_write",
               "vocab_read", "hints_read", "hint_concat"],
     "drafts": ["oov_replace_ngram", "hint_lookup", "suggest_words", "hint_coverage_by_account",
-               "subject_distinct_trigrams", "hint_report"],
+               "subject_distinct_trigrams", "hint_report", "hint_backoff_lookup"],
     "analysis": ["hot_contexts", "context_stats", "top_oov_tokens", "oov_rate_by_account",
                  "ngram_counts_by_account", "ngram_counts_by_month", "vocabulary_drift_by_month",
                  "compare_vocabularies", "compare_hint_models", "vocab_size_by_min_freq"],
@@ -30,7 +30,7 @@ JOBS = {
 # Jobs also checked on the odd-rows copy of the tables.
 ODD = ["tokenize", "text_split", "build_vocabulary", "train_hint_model", "suggest_words", "oov_rate_by_account",
        "hint_model_per_locale", "ngram_counts_by_month", "stream_token_counts_daily", "upsert_draft_suggestions",
-       "hint_hit_rate_on_picks", "word_fit_scores", "hint_coverage_by_account"]
+       "hint_hit_rate_on_picks", "word_fit_scores", "hint_coverage_by_account", "hint_backoff_lookup"]
 
 CASES = [(m, j) for m, js in JOBS.items() for j in js]
 
