@@ -1,7 +1,9 @@
 """Main text of web pages by composite text density.
 
-The page is read into a tree, from which parts that are never content (scripts, menus, forms,
-adverts, comments and the like) are left out. Every node then gets its characters per tag,
+The page is read into a tree, from which parts that are never content (scripts, menus, controls,
+adverts, comments and the like) are left out. An element's name alone doesn't do that where most
+of the page's text lies in it, with the article or main element if there is one: then it is a
+wrapper. Every node then gets its characters per tag,
 lowered where links hold much of the text. The node whose blocks' densities have the largest
 sum is the heart of the article. From there the selection widens along the path to the body: to
 the article or main element that the page declares, or else for as long as the density stays
@@ -53,16 +55,18 @@ CONTAINERS = frozenset("article aside body div dl footer header main nav ol sect
 
 #: Elements that never hold the article's text.
 LEFT_OUT = frozenset(
-    "script style noscript template iframe object svg canvas audio video head nav aside footer form"
+    "script style noscript template iframe object svg canvas audio video head nav aside footer"
     " button select textarea menu dialog input label".split()
 )
-#: The same for parts of names that sites give to elements.
+#: The same for parts of names that sites give to elements, unless they wrap most of the text.
 LEFT_OUT_NAMES = frozenset(
     "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments consent"
     " cookie cookies copyright disclaimer disqus footer gdpr login masthead menu modal nav navbar"
     " navigation newsletter notice notices overlay pager pagination popup promo recommended related"
     " respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Readers' comments can outweigh the article; only with the page's title in it is this a wrapper.
+DISCUSSION = frozenset("comment comments disqus respond".split())
 #: A name part after one of these tells of a layout, not of the element's content.
 LAYOUT = frozenset({"has", "no", "with", "without"})
 
@@ -75,31 +79,41 @@ class Node:
     tag: str
     parent: Node | None
     left_out: bool = False
+    #: What the element's name says against it.
+    doubts: frozenset[str] = frozenset()
     #: Texts and nodes in page order.
     inside: list[str | Node] = field(default_factory=list)
     chars: int = 0
     tags: int = 0
     link_chars: int = 0
     link_tags: int = 0
+    titles: int = 0
+    #: Article and main elements, itself included.
+    articles: int = 0
     density: float = 0.0
 
 
 def _is_left_out(tag: str, attributes: str, parent: Node) -> bool:
     if parent.left_out or tag in LEFT_OUT:
         return True
-    if tag in ("html", "body", "main", "article") and "comment" not in attributes.lower():
-        return False
     if tag == "header":  # an article's own header holds its title
         at = parent
         while at.parent and at.tag not in ("article", "main"):
             at = at.parent
         if at.tag not in ("article", "main"):
             return True
+    return tag not in ("html", "body", "main", "article") and "hidden" in attributes.lower().split()
+
+
+def _doubts(tag: str, attributes: str) -> frozenset[str]:
+    """The parts of an element's names that tell of something other than the article."""
+    if tag in ("html", "body", "main", "article") and "comment" not in attributes.lower():
+        return frozenset()
+    found = set()
     for value in LABELS.findall(attributes):
         parts = [p.lower() for p in NAME_PART.findall(value)]
-        if any(p in LEFT_OUT_NAMES and before not in LAYOUT for before, p in zip(["", *parts], parts)):
-            return True
-    return "hidden" in attributes.lower().split()
+        found.update(p for before, p in zip(["", *parts], parts) if p in LEFT_OUT_NAMES and before not in LAYOUT)
+    return frozenset(found)
 
 
 def parse(html: str) -> Node:
@@ -128,6 +142,7 @@ def parse(html: str) -> Node:
                 at = node.parent
         node = Node(tag, at, _is_left_out(tag, attributes, at))
         if not node.left_out:
+            node.doubts = _doubts(tag, attributes)
             at.inside.append(node)
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.IGNORECASE).search(html, position)
@@ -136,6 +151,7 @@ def parse(html: str) -> Node:
             at = node
     if not at.left_out:
         at.inside.append(html[position:])
+    _drop_doubtful(root)
     return root
 
 
@@ -149,9 +165,8 @@ def _in_order(root: Node) -> list[Node]:
     return nodes
 
 
-def heart(root: Node) -> Node:
-    """The node that holds the article."""
-    nodes = _in_order(root)
+def _count(nodes: list[Node]) -> None:
+    """Characters, tags and links of every node; parents come before their children."""
     for node in reversed(nodes):
         own = sum(len(x) for x in node.inside if isinstance(x, str) and not x.isspace())
         children = [x for x in node.inside if isinstance(x, Node)]
@@ -159,6 +174,31 @@ def heart(root: Node) -> Node:
         node.tags = sum(c.tags + 1 for c in children)
         node.link_chars = node.chars if node.tag == "a" else sum(c.link_chars for c in children)
         node.link_tags = sum(c.link_tags + (c.tag == "a") for c in children)
+        node.titles = (node.tag == "h1") + sum(c.titles for c in children)
+        node.articles = (node.tag in ("article", "main") and not node.doubts) + sum(c.articles for c in children)
+
+
+def _drop_doubtful(root: Node) -> None:
+    """Take out what its name speaks against, but no element with most of the unlinked text."""
+    nodes = _in_order(root)
+    if not any(n.doubts for n in nodes):
+        return
+    _count(nodes)
+
+    def wraps(node: Node) -> bool:
+        most = 2 * (node.chars - node.link_chars) > root.chars - root.link_chars
+        if not most or root.articles and not node.articles:
+            return False
+        return node.titles > 0 or not root.titles or not node.doubts & DISCUSSION
+
+    for node in nodes:
+        node.inside = [x for x in node.inside if isinstance(x, str) or not x.doubts or wraps(x)]
+
+
+def heart(root: Node) -> Node:
+    """The node that holds the article."""
+    nodes = _in_order(root)
+    _count(nodes)
     share = root.link_chars / max(root.chars, 1)
     for node in nodes:
         plain = node.chars - node.link_chars

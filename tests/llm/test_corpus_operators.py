@@ -242,6 +242,17 @@ def test_page_text(spark):
     assert [texts[k] for k in (1, 2, 5, 6, 9)] == ["", "", "no markup", "open", "deep"]
 
 
+def test_page_text_inside_wrappers():
+    body = "<h1>Title</h1><p>A paragraph of the text.</p><p>And another one, a little longer.</p>"
+    expected = "Title\nA paragraph of the text.\nAnd another one, a little longer."
+    for wrapper in ("form id=aspnetForm", 'div class="site menu-open"', 'div class="comments-open"', "div id=social-page"):
+        page = f"<body><{wrapper}><div class=menu>Home</div>{body}<label>Mail</label><input></{wrapper.split()[0]}></body>"
+        assert html_text.main_text(page) == expected
+    replies = "<p>I disagree with all of this, and at length, as readers do.</p>" * 9
+    assert html_text.main_text(f"<body><div>{body}</div><div class=comments>{replies}</div></body>") == expected
+    assert html_text.main_text(f"<body><div class=ad>{replies}</div><article>{body}</article></body>") == expected
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     labels = spark.createDataFrame([], "doc_id long, toxic int")
