@@ -38,6 +38,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The rows, stored, as ``(key, row)``: the key is never null and tells even equal rows apart."""
+    return stored(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")), "rows")
+
+
 def unit_hash(seed: int, *cols: Column | str) -> Column:
     """A value in [0, 1) that depends only on the seed and the columns."""
     mixed = F.xxhash64(F.lit(seed), *[F.col(c) if isinstance(c, str) else c for c in cols])

@@ -13,7 +13,8 @@ linked texts form a class.
 
 Defined results: texts equal byte for byte are one class; texts without a word (null, empty,
 white space) are each alone; a text under five words is one run. The class id is the smallest
-document id in it. Extra columns are not read, and an empty table gives an empty result.
+document id in it, and null only if no document of it has one. Rows may share an id or have none:
+each takes part on its own, and of a class one row is kept. Extra columns are not read, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gapwise.llm.common import stored, table
+from gapwise.llm.common import numbered, stored, table
 from gapwise.llm.word_hashes import mix, shingles
 
 RUN = 5
@@ -86,14 +87,14 @@ def signature(runs: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return who
 
 
-def sketches(docs: DataFrame) -> DataFrame:
-    """``(id, digest, slots, bands)``: one byte for each slot, and a hash for each band."""
+def sketches(rows: DataFrame) -> DataFrame:
+    """``(id, doc_id, digest, slots, bands)``: one byte for each slot, and a hash for each band."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         factors = mix(np.arange(1, SLOTS + 1, dtype=np.uint64)).reshape(BANDS, BAND_SLOTS) | np.uint64(1)
         for batch in batches:
             slots, bands = [], []
-            for text in batch.column(2):
+            for text in batch.column(3):
                 runs, weights = bag(text.as_py() or "")
                 if len(runs):
                     who = signature(runs, weights)
@@ -103,11 +104,13 @@ def sketches(docs: DataFrame) -> DataFrame:
                     slots.append(None)
                     bands.append(None)
             columns = [pa.array(slots, pa.binary()), pa.array(bands, pa.list_(pa.int64()))]
-            yield pa.record_batch([batch.column(0), batch.column(1), *columns], names)
+            yield pa.record_batch([*batch.columns[:3], *columns], names)
 
-    names = ["id", "digest", "slots", "bands"]
-    rows = docs.select(F.col("doc_id").alias("id"), F.md5("text").alias("digest"), "text")
-    return rows.mapInArrow(run, "id long, digest string, slots binary, bands array<long>")
+    names = ["id", "doc_id", "digest", "slots", "bands"]
+    id_type = rows.schema["doc_id"].dataType.simpleString()
+    return rows.select("id", "doc_id", F.md5("text").alias("digest"), "text").mapInArrow(
+        run, f"id long, doc_id {id_type}, digest string, slots binary, bands array<long>"
+    )
 
 
 def strongest_links(slots: np.ndarray) -> Iterator[tuple[int, int, float]]:
@@ -169,7 +172,7 @@ def candidate_links(texts: DataFrame) -> DataFrame:
     return found.groupBy("a", "b").agg(F.max("estimate").alias("estimate"))
 
 
-def verified(links: DataFrame, docs: DataFrame) -> DataFrame:
+def verified(links: DataFrame, rows: DataFrame) -> DataFrame:
     """The links whose bags overlap enough, by the whole texts where the estimate leaves doubt."""
 
     def overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,7 +181,7 @@ def verified(links: DataFrame, docs: DataFrame) -> DataFrame:
             kept = [similarity(bag(x.as_py()), bag(y.as_py())) >= SIMILARITY for x, y in zip(left, right, strict=True)]
             yield pa.record_batch([a, b], ["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    texts = docs.select(F.col("doc_id").alias("id"), "text")
+    texts = rows.select("id", "text")
     doubtful = (
         links.where(F.col("estimate") < SURELY)
         .join(texts.toDF("a", "left"), "a")
@@ -220,33 +223,47 @@ def components(links: DataFrame) -> DataFrame:
         before = state
 
 
-def classes(docs: DataFrame) -> DataFrame:
-    """``(doc_id, class_id)`` for every document; needs columns ``doc_id`` and ``text``."""
-    found = stored(sketches(docs), "sketches")
+def grouped(rows: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The classes of ``(id, doc_id, text)`` rows, whose ``id`` is unique and never null.
+
+    Gives the rows' sketches, ``(digest, class)`` for every text with words, and ``(class, head)``,
+    where ``head`` is the row with the smallest document id.
+    """
+    found = stored(sketches(rows), "sketches")
+    head = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "id"))
     texts = stored(
         found.where("slots is not null")
         .groupBy("digest")
-        .agg(F.min("id").alias("id"), F.first("slots").alias("slots"), F.first("bands").alias("bands")),
+        .agg(head.alias("head"), F.first("slots").alias("slots"), F.first("bands").alias("bands"))
+        .select("digest", "head.id", "head", "slots", "bands"),
         "texts",
     )
-    linked = components(verified(stored(candidate_links(texts), "candidates"), docs))
-    by_text = texts.select("digest", "id").join(linked, "id", "left").select("digest", F.coalesce("first", "id").alias("class_id"))
-    alone = found.where("slots is null").select("id", F.col("id").alias("class_id"))
-    return (
-        found.where("slots is not null")
-        .select("digest", "id")
-        .join(by_text, "digest")
-        .select("id", "class_id")
-        .unionByName(alone)
-        .withColumnRenamed("id", "doc_id")
-    )
+    linked = components(verified(stored(candidate_links(texts), "candidates"), rows))
+    by_text = texts.join(linked, "id", "left").select("digest", "head", F.coalesce("first", "id").alias("class"))
+    return found, by_text.select("digest", "class"), by_text.groupBy("class").agg(F.min("head").alias("head"))
+
+
+def classes(docs: DataFrame) -> DataFrame:
+    """``(doc_id, class_id)`` for every document; needs columns ``doc_id`` and ``text``."""
+    rows = numbered(docs.select("doc_id", "text")).select(F.col("key").alias("id"), "row.*")
+    found, by_text, heads = grouped(rows)
+    named = by_text.join(heads, "class").select("digest", F.col("head.doc_id").alias("class_id"))
+    alone = found.where("slots is null").select("doc_id", F.col("doc_id").alias("class_id"))
+    with_words = found.where("slots is not null").select("digest", "doc_id")
+    return with_words.join(named, "digest").select("doc_id", "class_id").unionByName(alone)
 
 
 def keep_first(docs: DataFrame) -> DataFrame:
-    """One document of each class, with its own columns only."""
-    kept = classes(docs).where("doc_id = class_id").select(F.col("doc_id").alias("id"))
-    whole = docs.select(F.struct("*").alias("row"))
-    return whole.join(kept, F.col("row.doc_id") == F.col("id"), "left_semi").select("row.*")
+    """One row of each class, with its own columns only.
+
+    Rows without words are kept once for each document id.
+    """
+    rows = numbered(docs)
+    found, _, heads = grouped(rows.select(F.col("key").alias("id"), "row.doc_id", "row.text"))
+    unnamed = F.when(F.col("doc_id").isNull(), F.col("id"))
+    alone = found.where("slots is null").groupBy("doc_id", unnamed).agg(F.min("id").alias("key")).select("key")
+    kept = heads.select(F.col("head.id").alias("key")).unionByName(alone)
+    return rows.join(kept, "key", "left_semi").select("row.*")
 
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:

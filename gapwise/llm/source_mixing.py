@@ -8,8 +8,9 @@ a few documents hold much of it.
 
 Defined results: a null or empty text has size 0 and is repeated like any other document of
 its source; a null source is a source of its own; a source without words has target 0 and
-none of its documents is taken. The draw depends on the seed, the document ids and sizes only,
-so reruns agree. An empty table gives an empty result.
+none of its documents is taken. Every row counts on its own, also where rows share an id or have
+none. The draw depends on the seed, the document ids (or texts, where the id is null) and sizes
+only, so reruns agree. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gapwise.llm.common import WORD, stored, table, unit_hash
+from gapwise.llm.common import WORD, numbered, stored, table, unit_hash
 
 #: Weights of the sources in code-point order, repeating; the null source comes last.
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -85,9 +86,9 @@ def copies(
     max_rate: float = MAX_RATE,
     seed: int = SEED,
 ) -> DataFrame:
-    """How often the mix takes each document: ``(doc_id, size, source_size, target, copies)``.
+    """How often the mix takes each row: ``(key, doc_id, size, source_size, target, copies)``.
 
-    ``sizes`` holds ``(doc_id, source, size)``. Only these narrow rows are shuffled.
+    ``sizes`` is what :func:`sized` gives. Only these narrow rows are shuffled.
     """
     targets = source_targets(sizes, weights, budget, max_rate).withColumnRenamed("source", "s")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
@@ -96,16 +97,16 @@ def copies(
         sizes.join(targets, F.col("source").eqNullSafe(F.col("s")))
         .withColumn("whole", F.floor(rate + 1e-12))
         .withColumn("part", F.greatest(rate - F.col("whole"), F.lit(0.0)))
-        .withColumn("block", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), blocks))
+        .withColumn("block", F.pmod(F.xxhash64(F.lit(seed), "drawn_by"), blocks))
     )
     in_block = Window.partitionBy("source", "block").orderBy(
-        "size", F.xxhash64(F.lit(seed + 1), "doc_id"), "doc_id"
+        "size", F.xxhash64(F.lit(seed + 1), "drawn_by"), "drawn_by"
     )
     at = F.row_number().over(in_block)
     start = unit_hash(seed + 2, "source", "block")
     extra = F.floor(at * F.col("part") + start) - F.floor((at - 1) * F.col("part") + start)
     return rated.select(
-        "doc_id", "size", "source_size", "target", (F.col("whole") + extra).cast("long").alias("copies")
+        "key", "doc_id", "size", "source_size", "target", (F.col("whole") + extra).cast("long").alias("copies")
     )
 
 
@@ -114,18 +115,24 @@ def mix(docs: DataFrame, **params) -> DataFrame:
 
     Needs columns ``doc_id``, ``source`` and ``text``; returns the columns of ``docs``.
     """
-    taken = copies(sized(docs), **params).where("copies > 0").select(F.col("doc_id").alias("id"), "copies")
-    whole = docs.select(F.struct("*").alias("row"))
+    rows = numbered(docs)
+    sizes = sized(rows.select("key", "row.doc_id", "row.source", "row.text"), F.col("key"))
+    taken = copies(sizes, **params).where("copies > 0").select("key", "copies")
     return (
-        whole.join(taken, F.col("row.doc_id") == F.col("id"))
+        rows.join(taken, "key")
         .select("row", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
         .select("row.*")
     )
 
 
-def sized(docs: DataFrame) -> DataFrame:
-    """Ids, sources and word counts, stored: the texts are read for this once."""
-    return stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
+def sized(docs: DataFrame, key: Column | None = None) -> DataFrame:
+    """``(key, doc_id, drawn_by, source, size)``, stored: the texts are read for this once."""
+    key = F.lit(None).cast("long") if key is None else key
+    drawn_by = F.coalesce("doc_id", F.xxhash64("text"))
+    size = word_count(F.col("text"))
+    return stored(
+        docs.select(key.alias("key"), "doc_id", drawn_by.alias("drawn_by"), "source", size.alias("size")), "sizes"
+    )
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -160,6 +160,19 @@ def test_near_copies_form_classes(spark):
     assert found == expected
 
 
+def test_rows_without_or_with_repeated_ids(spark):
+    texts = [prose(60, k) for k in range(12)]
+    rows = [(None, texts[0], "a"), (None, texts[1], "a"), (None, None, "a"), (None, None, "a")]
+    rows += [(5, texts[2], "a")] * 4 + [(6, texts[3], "a"), (6, texts[4], "a"), (7, "", "a"), (7, "", "a")]
+    rows += [(None, texts[5], "a"), (9, texts[5], "a"), (8, texts[5], "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    kept = Counter((r["doc_id"], r["text"]) for r in near_duplicates.keep_first(docs).collect())
+    assert kept == Counter({(None, texts[0]): 1, (None, texts[1]): 1, (None, None): 2, (5, texts[2]): 1,
+                            (6, texts[3]): 1, (6, texts[4]): 1, (7, ""): 1, (8, texts[5]): 1})
+    mixed = Counter((r["doc_id"], r["text"]) for r in source_mixing.mix(docs, budget=2.0).collect())
+    assert mixed == {row: 2 * n for row, n in Counter(r[:2] for r in rows).items()}
+
+
 def test_signatures_estimate_weighted_similarity():
     errors = []
     for k in range(60):
