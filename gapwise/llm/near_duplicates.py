@@ -9,7 +9,9 @@ ends a process, so long texts cost about one arrival a run.
 
 Texts that agree in a band of slots meet in a bucket. There the signatures give the strongest
 links that hold the bucket together; the overlap of the two bags then decides each link, and
-linked texts form a class.
+linked texts form a class. Where a bucket still holds texts of several classes, every pair between
+these whose signatures leave it open is compared as well, so no class falls apart because its
+strongest links were refuted.
 
 Defined results: texts equal byte for byte are one class; texts without a word (null, empty,
 white space) are each alone; a text under five words is one run. The class id is the smallest
@@ -113,6 +115,11 @@ def sketches(rows: DataFrame) -> DataFrame:
     )
 
 
+def estimates(slots: np.ndarray, at: int) -> np.ndarray:
+    """The estimated similarity of every row to one of them."""
+    return ((slots == slots[at]).mean(axis=1) - 1 / 256) / (1 - 1 / 256)
+
+
 def strongest_links(slots: np.ndarray) -> Iterator[tuple[int, int, float]]:
     """The links that hold a bucket's texts together, with their estimated similarities.
 
@@ -125,7 +132,7 @@ def strongest_links(slots: np.ndarray) -> Iterator[tuple[int, int, float]]:
     at = 0
     for _ in range(len(slots) - 1):
         left[at] = False
-        estimate = ((slots == slots[at]).mean(axis=1) - 1 / 256) / (1 - 1 / 256)
+        estimate = estimates(slots, at)
         for other in np.argsort(-estimate, kind="stable")[: OWN_LINKS + 1].tolist():
             if other != at and estimate[other] >= HARDLY:
                 yield at, other, float(estimate[other])
@@ -136,14 +143,22 @@ def strongest_links(slots: np.ndarray) -> Iterator[tuple[int, int, float]]:
             yield int(link[at]), at, float(best[at])
 
 
-def candidate_links(texts: DataFrame) -> DataFrame:
-    """``(a, b, estimate)`` between texts that share a bucket; ``a < b``."""
-    members = texts.select("id", F.explode("bands").alias("bucket"))
+def meetings(texts: DataFrame, least: int = 2) -> DataFrame:
+    """``(bucket, pair, id, class, slots)``: the buckets with ``least`` texts and two classes or more.
+
+    A large bucket is given as pairs of blocks. ``texts`` holds ``(id, class, slots, bands)``.
+    """
+    members = texts.select("id", "class", F.explode("bands").alias("bucket"))
     # Bands of a small group mostly hold the same texts; one bucket of each such set is enough.
     buckets = (
         members.groupBy("bucket")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("id") / 4096).cast("long").alias("who"), F.min("id").alias("first"))
-        .where("n > 1")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum(F.xxhash64("id") / 4096).cast("long").alias("who"),
+            F.min("id").alias("first"),
+            (F.min("class") < F.max("class")).alias("divided"),
+        )
+        .where(F.col("divided") & (F.col("n") >= least))
         .groupBy("n", "who", "first")
         .agg(F.min("bucket").alias("bucket"))
     )
@@ -153,13 +168,17 @@ def candidate_links(texts: DataFrame) -> DataFrame:
         F.sequence(F.lit(0), F.col("blocks") - 1),
         lambda k: F.struct(F.least(k, F.col("own")).alias("i"), F.greatest(k, F.col("own")).alias("j")),
     )
-    placed = (
+    return (
         members.join(buckets.select("bucket", blocks.alias("blocks")), "bucket")
         .withColumn("own", own)
-        .select("bucket", "id", F.explode(pairs).alias("pair"))
+        .select("bucket", "id", "class", F.explode(pairs).alias("pair"))
         .join(texts.select("id", "slots"), "id")
     )
 
+
+def candidate_links(texts: DataFrame) -> DataFrame:
+    """``(a, b, estimate)`` between texts that share a bucket; ``a < b``."""
+
     def compare(bucket: pd.DataFrame) -> pd.DataFrame:
         bucket = bucket.sort_values("id")  # ties are then decided alike in every run
         ids = bucket["id"].to_numpy()
@@ -168,6 +187,7 @@ def candidate_links(texts: DataFrame) -> DataFrame:
         a, b = ids[found[:, 0].astype(int)], ids[found[:, 1].astype(int)]
         return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b), "estimate": found[:, 2]})
 
+    placed = meetings(texts.withColumn("class", F.col("id")))
     found = placed.groupBy("bucket", "pair").applyInPandas(compare, "a long, b long, estimate double")
     return found.groupBy("a", "b").agg(F.max("estimate").alias("estimate"))
 
@@ -193,6 +213,59 @@ def verified(links: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
+def links_between(texts: list[str], classes: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Links that join all classes with similar texts, found by comparing every pair between classes."""
+    bags = [bag(t) for t in texts]
+    weights = np.concatenate([w for _, w in bags])
+    runs, at = np.unique(np.concatenate([r for r, _ in bags]), return_inverse=True)
+    starts = np.concatenate([[0], np.cumsum([len(r) for r, _ in bags])])
+    totals = np.add.reduceat(weights, starts[:-1])
+    own = np.zeros(len(runs), weights.dtype)
+    names, classes = np.unique(classes, return_inverse=True)
+    # Of two texts in different classes, one at least is outside the largest class.
+    for text in np.flatnonzero(classes != np.bincount(classes).argmax()).tolist():
+        part = slice(starts[text], starts[text + 1])
+        own[at[part]] = weights[part]
+        both = np.add.reduceat(np.minimum(own[at], weights), starts[:-1])
+        own[at[part]] = 0
+        for other in np.flatnonzero(both >= SIMILARITY * (totals + totals[text] - both)).tolist():
+            if classes[other] != classes[text]:
+                yield text, other
+                classes[classes == classes[other]] = classes[text]
+
+
+def missing_links(texts: DataFrame, rows: DataFrame) -> DataFrame:
+    """``(a, b)``: what still links texts that share a bucket but not yet a class; ``a < b``."""
+
+    def undecided(bucket: pd.DataFrame) -> pd.DataFrame:
+        slots = np.frombuffer(b"".join(bucket["slots"]), np.uint8).reshape(len(bucket), SLOTS)
+        classes = bucket["class"].to_numpy()
+        found = np.zeros(len(bucket), bool)
+        names, sizes = np.unique(classes, return_counts=True)
+        for at in np.flatnonzero(classes != names[sizes.argmax()]).tolist():
+            near = (estimates(slots, at) >= HARDLY) & (classes != classes[at])
+            found |= near
+            found[at] |= near.any()
+        return bucket.loc[found, ["bucket", "pair", "id", "class"]]
+
+    def compare(bucket: pd.DataFrame) -> pd.DataFrame:
+        ids = bucket["id"].to_numpy()
+        found = np.array([*links_between(bucket["text"].tolist(), bucket["class"].to_numpy())], int).reshape(-1, 2)
+        a, b = ids[found[:, 0]], ids[found[:, 1]]
+        return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+    # In smaller buckets, each text's own links were all there are.
+    placed = meetings(texts, OWN_LINKS + 2).withColumn("pair", F.xxhash64("pair"))
+    return (
+        placed.groupBy("bucket", "pair")
+        .applyInPandas(undecided, "bucket long, pair long, id long, class long")
+        .join(rows.select("id", "text"), "id")
+        .groupBy("bucket", "pair")
+        .applyInPandas(compare, "a long, b long")
+        .distinct()
+    )
+
+
 def components(links: DataFrame) -> DataFrame:
     """``(id, first)``: each linked id with the smallest id that links lead to.
 
@@ -239,6 +312,10 @@ def grouped(rows: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         "texts",
     )
     linked = components(verified(stored(candidate_links(texts), "candidates"), rows))
+    parted = texts.join(linked, "id", "left").withColumn("class", F.coalesce("first", "id"))
+    missing = stored(missing_links(parted, rows), "missing-links")
+    if not missing.isEmpty():
+        linked = components(linked.select(F.col("first").alias("a"), F.col("id").alias("b")).unionByName(missing))
     by_text = texts.join(linked, "id", "left").select("digest", "head", F.coalesce("first", "id").alias("class"))
     return found, by_text.select("digest", "class"), by_text.groupBy("class").agg(F.min("head").alias("head"))
 

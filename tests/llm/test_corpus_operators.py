@@ -160,6 +160,23 @@ def test_near_copies_form_classes(spark):
     assert found == expected
 
 
+def test_a_class_holds_where_its_strongest_estimates_are_refuted(spark, monkeypatch):
+    base = prose(300, 70).split()
+    texts = [" ".join([*base[:270], *prose(30, 71).split()]), " ".join(base)]
+    texts += [" ".join([*base[: 215 + k], *prose(85 - k, 80 + k).split()]) for k in range(8)]
+    bags = [near_duplicates.bag(t) for t in texts]
+    true = [(i, j) for i in range(10) for j in range(i) if near_duplicates.similarity(bags[i], bags[j]) >= 0.8]
+    expected = list(range(10))
+    for _ in texts:
+        for i, j in true:
+            expected[i] = expected[j] = min(expected[i], expected[j])
+    assert expected[1] == 0 and len(set(expected)) > 1
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    # As if every proposed link had been refuted.
+    monkeypatch.setattr(near_duplicates, "verified", lambda links, rows: links.where("false").select("a", "b"))
+    assert dict(near_duplicates.classes(rows).collect()) == dict(enumerate(expected))
+
+
 def test_rows_without_or_with_repeated_ids(spark):
     texts = [prose(60, k) for k in range(12)]
     rows = [(None, texts[0], "a"), (None, texts[1], "a"), (None, None, "a"), (None, None, "a")]
