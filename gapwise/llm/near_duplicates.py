@@ -37,8 +37,8 @@ SIMILARITY = 0.8
 #: With 25 bands of 5 slots, a pair of similarity 0.8 is missed once in 20,000 times.
 BANDS, BAND_SLOTS = 25, 5
 SLOTS = BANDS * BAND_SLOTS
-#: Links whose estimate is further off than four standard errors need no closer look.
-SURELY, HARDLY = 0.95, 0.66
+#: Pairs whose estimate is more than four standard errors too low need no closer look.
+HARDLY = 0.66
 #: Links to its most similar texts that each text of a bucket proposes, beside the forest.
 OWN_LINKS = 3
 #: Texts of a bucket that one task compares; larger buckets are compared block by block.
@@ -193,7 +193,7 @@ def candidate_links(texts: DataFrame) -> DataFrame:
 
 
 def verified(links: DataFrame, rows: DataFrame) -> DataFrame:
-    """The links whose bags overlap enough, by the whole texts where the estimate leaves doubt."""
+    """The links whose bags overlap enough, by the whole texts."""
 
     def overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -202,15 +202,12 @@ def verified(links: DataFrame, rows: DataFrame) -> DataFrame:
             yield pa.record_batch([a, b], ["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
     texts = rows.select("id", "text")
-    doubtful = (
-        links.where(F.col("estimate") < SURELY)
-        .join(texts.toDF("a", "left"), "a")
+    whole = (
+        links.join(texts.toDF("a", "left"), "a")
         .join(texts.toDF("b", "right"), "b")
         .select("a", "b", "left", "right")
     )
-    return links.where(F.col("estimate") >= SURELY).select("a", "b").unionByName(
-        doubtful.mapInArrow(overlap, "a long, b long")
-    )
+    return whole.mapInArrow(overlap, "a long, b long")
 
 
 def links_between(texts: list[str], classes: np.ndarray) -> Iterator[tuple[int, int]]:

@@ -177,6 +177,12 @@ def test_a_class_holds_where_its_strongest_estimates_are_refuted(spark, monkeypa
     assert dict(near_duplicates.classes(rows).collect()) == dict(enumerate(expected))
 
 
+def test_high_estimates_are_checked_on_the_texts(spark):
+    rows = spark.createDataFrame([(0, prose(60, 1)), (1, prose(60, 2)), (2, prose(60, 1) + " end")], "id long, text string")
+    links = spark.createDataFrame([(0, 1, 1.0), (0, 2, 0.97)], "a long, b long, estimate double")
+    assert near_duplicates.verified(links, rows).collect() == [(0, 2)]
+
+
 def test_rows_without_or_with_repeated_ids(spark):
     texts = [prose(60, k) for k in range(12)]
     rows = [(None, texts[0], "a"), (None, texts[1], "a"), (None, None, "a"), (None, None, "a")]
