@@ -7,9 +7,12 @@ buckets of its nearest axes in several tables, and the exact distance ranks what
 Equal vectors are indexed once, with their smallest ids, so that any number of copies costs one
 comparison. Buckets are searched in blocks of bounded size, however many vectors they hold.
 
+A query that meets fewer vectors than asked for goes on to all buckets of one table, which hold
+every vector.
+
 Defined results: vectors that are null or zero, or hold a null or a value that isn't finite,
 take no part. Only vectors of equal length are compared. Ties go to the smaller id. With fewer
-candidates than asked for, a query gets all that it meets. Extra columns are not read, and an
+candidates than asked for, a query gets all of them. Extra columns are not read, and an
 empty table gives an empty result.
 """
 
@@ -149,12 +152,29 @@ def search(
         return pd.DataFrame({c: np.array(v, float if c == "score" else object) for c, v in parts.items()})
 
     group = [*spots, "block"]
-    pairs = (
-        probing.groupBy(*group)
-        .cogroup(held.groupBy(*group))
-        .applyInPandas(compare, "query string, key string, score double")
-        .dropDuplicates(["query", "key"])
+
+    def met(probing: DataFrame, held: DataFrame) -> DataFrame:
+        return (
+            probing.groupBy(*group)
+            .cogroup(held.groupBy(*group))
+            .applyInPandas(compare, "query string, key string, score double")
+            .dropDuplicates(["query", "key"])
+        )
+
+    pairs = stored(met(probing, held), "pairs")
+    enough = (
+        pairs.join(index.select("key", F.size("ids").alias("n")), "key")
+        .groupBy("query")
+        .agg(F.sum("n").alias("n"))
+        .where(F.col("n") > k)
+    )
+    short = asked.join(enough, F.col("key") == F.col("query"), "left_anti").select("key", "vector")
+    whole_table = (
+        short.withColumn("size", F.size("vector"))
+        .join(sizes.where("place = 0"), "size")
+        .select(*spots, every.alias("block"), "key", "vector")
     )
+    pairs = pairs.unionByName(met(whole_table, held.where("place = 0"))).dropDuplicates(["query", "key"])
     nearest = Window.partitionBy("query").orderBy("score", "id")
     found = (
         pairs.join(index.select("key", F.explode("ids").alias("id")), "key")

@@ -262,6 +262,16 @@ def test_nearest_against_brute_force(spark):
     assert [r["id"] for r in sorted(found, key=lambda r: r["rank"]) if r["query_id"] == 0] == [300, 301, 302, 303, 304]
 
 
+def test_nearest_gives_all_candidates_of_a_small_table(spark):
+    x = np.random.default_rng(4).normal(size=(9, 64))
+    rows = [(k, v.tolist()) for k, v in enumerate(x)]
+    found = nearest.search(spark.createDataFrame(rows, "id long, vector array<double>"), F.lit(True)).collect()
+    for q in range(9):
+        d = np.sqrt(((x - x[q]) ** 2).sum(axis=1))
+        own = [r["id"] for r in sorted(found, key=lambda r: r["rank"]) if r["query_id"] == q]
+        assert own == [i for i in np.argsort(d) if i != q]
+
+
 def test_page_text(spark):
     page = """<html><body class="has-sidebar"><header><a href=x>Site</a></header><nav>menu</nav>
     <div class="cookie-notice">We use cookies on this site, which takes a rather long text to say.</div>
