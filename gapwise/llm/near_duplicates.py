@@ -218,7 +218,7 @@ def links_between(texts: list[str], classes: np.ndarray) -> Iterator[tuple[int,
     starts = np.concatenate([[0], np.cumsum([len(r) for r, _ in bags])])
     totals = np.add.reduceat(weights, starts[:-1])
     own = np.zeros(len(runs), weights.dtype)
-    names, classes = np.unique(classes, return_inverse=True)
+    classes = np.unique(classes, return_inverse=True)[1]
     # Of two texts in different classes, one at least is outside the largest class.
     for text in np.flatnonzero(classes != np.bincount(classes).argmax()).tolist():
         part = slice(starts[text], starts[text + 1])
