@@ -7,11 +7,11 @@ weights and count where the run's own weight reaches. Two texts agree in a slot
 the probability of their weighted Jaccard similarity. An arrival later than all slots' firsts
 ends a process, so long texts cost about one arrival a run.
 
-Texts that agree in a band of slots meet in a bucket. There the signatures give the strongest
-links that hold the bucket together; the overlap of the two bags then decides each link, and
-linked texts form a class. Where a bucket still holds texts of several classes, every pair between
-these whose signatures leave it open is compared as well, so no class falls apart because its
-strongest links were refuted.
+Texts that agree in a band of slots meet in a bucket. Each is first compared with the bucket's
+first text; the overlap of the two bags decides the link, and linked texts form a class. Where a
+bucket still holds texts of several classes, every pair between these whose signatures leave it
+open is compared as well. So a large group of copies costs one comparison a text, and no class
+falls apart because its first text is unlike some of the others.
 
 Defined results: texts equal byte for byte are one class; texts without a word (null, empty,
 white space) are each alone; a text under five words is one run. The class id is the smallest
@@ -21,12 +21,12 @@ each takes part on its own, and of a class one row is kept. Extra columns are no
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapwise.llm.common import numbered, stored, table
@@ -39,8 +39,6 @@ BANDS, BAND_SLOTS = 25, 5
 SLOTS = BANDS * BAND_SLOTS
 #: Pairs whose estimate is more than four standard errors too low need no closer look.
 HARDLY = 0.66
-#: Links to its most similar texts that each text of a bucket proposes, beside the forest.
-OWN_LINKS = 3
 #: Texts of a bucket that one task compares; larger buckets are compared block by block.
 BLOCK_ROWS = 1000
 
@@ -115,96 +113,105 @@ def sketches(rows: DataFrame) -> DataFrame:
     )
 
 
-def estimates(slots: np.ndarray, at: int) -> np.ndarray:
-    """The estimated similarity of every row to one of them."""
-    return ((slots == slots[at]).mean(axis=1) - 1 / 256) / (1 - 1 / 256)
+def estimate(slots: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The estimated similarity of each row of slots to the other's, or to a single other."""
+    return ((slots == others).mean(axis=1) - 1 / 256) / (1 - 1 / 256)
 
 
-def strongest_links(slots: np.ndarray) -> Iterator[tuple[int, int, float]]:
-    """The links that hold a bucket's texts together, with their estimated similarities.
+def first_meetings(texts: DataFrame) -> DataFrame:
+    """``(a, b)``: every text ``b`` with the first text of each bucket that it lies in; ``a < b``."""
+    members = texts.select("id", F.explode("bands").alias("bucket"))
+    firsts = members.groupBy("bucket").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a < last")
+    met = members.join(firsts.select("bucket", "a"), "bucket").where("a < id")
+    return met.select("a", F.col("id").alias("b")).distinct()
 
-    They are a maximum spanning forest, where every row joins by its best link to the rows
-    joined before it (Prim's algorithm), and each row's own best links, in case the overlap of
-    the texts refutes one of the forest.
-    """
-    best, link = np.full(len(slots), -1.0), np.zeros(len(slots), np.int64)
-    left = np.ones(len(slots), bool)
-    at = 0
-    for _ in range(len(slots) - 1):
-        left[at] = False
-        estimate = estimates(slots, at)
-        for other in np.argsort(-estimate, kind="stable")[: OWN_LINKS + 1].tolist():
-            if other != at and estimate[other] >= HARDLY:
-                yield at, other, float(estimate[other])
-        nearer = left & (estimate > best)
-        best[nearer], link[nearer] = estimate[nearer], at
-        at = int(np.where(left, best, -2.0).argmax())
-        if best[at] >= HARDLY:
-            yield int(link[at]), at, float(best[at])
-
-
-def meetings(texts: DataFrame, least: int = 2) -> DataFrame:
-    """``(bucket, pair, id, class, slots)``: the buckets with ``least`` texts and two classes or more.
-
-    A large bucket is given as pairs of blocks. ``texts`` holds ``(id, class, slots, bands)``.
+
+def likely(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs whose signatures do not rule out a link."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            left, right = (
+                np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(-1, SLOTS) for k in (2, 3)
+            )
+            kept = pa.array(estimate(left, right) >= HARDLY)
+            yield pa.record_batch([batch.column(0), batch.column(1)], ["a", "b"]).filter(kept)
+
+    slots = texts.select("id", "slots")
+    both = pairs.join(slots.toDF("b", "right"), "b").join(slots.toDF("a", "left"), "a")
+    return both.select("a", "b", "left", "right").mapInArrow(compare, "a long, b long")
+
+
+def meetings(texts: DataFrame) -> DataFrame:
+    """``(bucket, pair, id, class, slots)``: what is left to compare in buckets of several classes.
+
+    ``texts`` holds ``(id, class, slots, bands)``. A large bucket is given as pairs of blocks. The
+    texts of its largest class then meet the others only, so a group of copies costs as much as
+    it has texts, times those that did not join it.
     """
     members = texts.select("id", "class", F.explode("bands").alias("bucket"))
     # Bands of a small group mostly hold the same texts; one bucket of each such set is enough.
     buckets = (
-        members.groupBy("bucket")
+        members.groupBy("bucket", "class")
+        .agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("id")).alias("who"))
+        .groupBy("bucket")
         .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sum(F.xxhash64("id") / 4096).cast("long").alias("who"),
-            F.min("id").alias("first"),
-            (F.min("class") < F.max("class")).alias("divided"),
+            F.count(F.lit(1)).alias("classes"),
+            F.sum("n").alias("n"),
+            F.bit_xor("who").alias("who"),
+            F.max(F.struct("n", "class")).alias("home"),
         )
-        .where(F.col("divided") & (F.col("n") >= least))
-        .groupBy("n", "who", "first")
-        .agg(F.min("bucket").alias("bucket"))
+        # Of two texts, one is the first, which the other has met.
+        .where("classes > 1 and n > 2")
+        .groupBy("n", "who")
+        .agg(F.min(F.struct("bucket", "home")).alias("one"))
+        .select("one.*", "n")
     )
-    blocks = F.ceil(F.col("n") / F.lit(BLOCK_ROWS)).cast("int")
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    pairs = F.transform(
-        F.sequence(F.lit(0), F.col("blocks") - 1),
-        lambda k: F.struct(F.least(k, F.col("own")).alias("i"), F.greatest(k, F.col("own")).alias("j")),
+
+    def blocks(rows: Column) -> Column:
+        return F.ceil(rows / F.lit(BLOCK_ROWS / 2)).cast("int")
+
+    def pairs(kind: str, count: Column, pair: Callable[[Column], tuple[Column, Column]]) -> Column:
+        return F.transform(F.sequence(F.lit(0), count - 1), lambda k: F.xxhash64(F.lit(kind), *pair(k)))
+
+    own, home, others = F.col("own"), F.col("home_blocks"), F.col("other_blocks")
+    at_home = F.col("class") == F.col("home.class")
+    met = (
+        F.when(F.col("n") <= BLOCK_ROWS, F.array(F.lit(0).cast("long")))
+        .when(at_home, pairs("home", others, lambda k: (own, k)))
+        .otherwise(
+            F.concat(
+                pairs("home", home, lambda k: (k, own)),
+                pairs("others", others, lambda k: (F.least(k, own), F.greatest(k, own))),
+            )
+        )
     )
     return (
-        members.join(buckets.select("bucket", blocks.alias("blocks")), "bucket")
-        .withColumn("own", own)
-        .select("bucket", "id", "class", F.explode(pairs).alias("pair"))
+        members.join(buckets, "bucket")
+        .withColumns({"home_blocks": blocks(F.col("home.n")), "other_blocks": blocks(F.col("n") - F.col("home.n"))})
+        .withColumn("own", F.pmod(F.xxhash64("id"), F.when(at_home, home).otherwise(others)).cast("int"))
+        .select("bucket", "id", "class", F.explode(met).alias("pair"))
         .join(texts.select("id", "slots"), "id")
     )
 
 
-def candidate_links(texts: DataFrame) -> DataFrame:
-    """``(a, b, estimate)`` between texts that share a bucket; ``a < b``."""
-
-    def compare(bucket: pd.DataFrame) -> pd.DataFrame:
-        bucket = bucket.sort_values("id")  # ties are then decided alike in every run
-        ids = bucket["id"].to_numpy()
-        slots = np.frombuffer(b"".join(bucket["slots"]), np.uint8).reshape(len(ids), SLOTS)
-        found = np.array([*strongest_links(slots)], float).reshape(-1, 3)
-        a, b = ids[found[:, 0].astype(int)], ids[found[:, 1].astype(int)]
-        return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b), "estimate": found[:, 2]})
-
-    placed = meetings(texts.withColumn("class", F.col("id")))
-    found = placed.groupBy("bucket", "pair").applyInPandas(compare, "a long, b long, estimate double")
-    return found.groupBy("a", "b").agg(F.max("estimate").alias("estimate"))
-
-
 def verified(links: DataFrame, rows: DataFrame) -> DataFrame:
     """The links whose bags overlap enough, by the whole texts."""
 
     def overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, first = None, None  # the rows come by their first text, which may have many links
         for batch in batches:
-            a, b, left, right = (batch.column(k) for k in range(4))
-            kept = [similarity(bag(x.as_py()), bag(y.as_py())) >= SIMILARITY for x, y in zip(left, right, strict=True)]
-            yield pa.record_batch([a, b], ["a", "b"]).filter(pa.array(kept, pa.bool_()))
+            kept = []
+            for a, left, right in zip(batch.column(0).to_pylist(), batch.column(2), batch.column(3), strict=True):
+                if a != at:
+                    at, first = a, bag(left.as_py())
+                kept.append(similarity(first, bag(right.as_py())) >= SIMILARITY)
+            yield pa.record_batch([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
     texts = rows.select("id", "text")
     whole = (
-        links.join(texts.toDF("a", "left"), "a")
-        .join(texts.toDF("b", "right"), "b")
+        links.join(texts.toDF("b", "right"), "b")
+        .join(texts.toDF("a", "left"), "a")
         .select("a", "b", "left", "right")
     )
     return whole.mapInArrow(overlap, "a long, b long")
@@ -240,7 +247,7 @@ def missing_links(texts: DataFrame, rows: DataFrame) -> DataFrame:
         found = np.zeros(len(bucket), bool)
         names, sizes = np.unique(classes, return_counts=True)
         for at in np.flatnonzero(classes != names[sizes.argmax()]).tolist():
-            near = (estimates(slots, at) >= HARDLY) & (classes != classes[at])
+            near = (estimate(slots, slots[at]) >= HARDLY) & (classes != classes[at])
             found |= near
             found[at] |= near.any()
         return bucket.loc[found, ["bucket", "pair", "id", "class"]]
@@ -251,10 +258,9 @@ def missing_links(texts: DataFrame, rows: DataFrame) -> DataFrame:
         a, b = ids[found[:, 0]], ids[found[:, 1]]
         return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
-    # In smaller buckets, each text's own links were all there are.
-    placed = meetings(texts, OWN_LINKS + 2).withColumn("pair", F.xxhash64("pair"))
     return (
-        placed.groupBy("bucket", "pair")
+        meetings(texts)
+        .groupBy("bucket", "pair")
         .applyInPandas(undecided, "bucket long, pair long, id long, class long")
         .join(rows.select("id", "text"), "id")
         .groupBy("bucket", "pair")
@@ -287,7 +293,7 @@ def components(links: DataFrame) -> DataFrame:
     before = None
     while True:
         links = stored(tie(tie(links, larger=True), larger=False), "links")
-        state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b") / 4096)).first()
+        state = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
         if state == before:
             return links.select(F.col("b").alias("id"), F.col("a").alias("first"))
         before = state
@@ -308,7 +314,7 @@ def grouped(rows: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         .select("digest", "head.id", "head", "slots", "bands"),
         "texts",
     )
-    linked = components(verified(stored(candidate_links(texts), "candidates"), rows))
+    linked = components(verified(stored(likely(first_meetings(texts), texts), "candidates"), rows))
     parted = texts.join(linked, "id", "left").withColumn("class", F.coalesce("first", "id"))
     missing = stored(missing_links(parted, rows), "missing-links")
     if not missing.isEmpty():

@@ -319,3 +319,30 @@ def test_filtering_stages_keep_odd_rows_whole(spark, docs):
     for kept in (toxicity.keep_civil(docs, labels), near_duplicates.keep_first(docs)):
         assert kept.columns == docs.columns
         assert kept.where("text is null").count() == 1
+
+
+def test_chained_links_end_in_one_class(spark, monkeypatch):
+    rounds = []
+    stored = near_duplicates.stored
+    monkeypatch.setattr(near_duplicates, "stored", lambda df, name: rounds.append(name) or stored(df, name))
+    order = random.Random(1).sample(range(200), 200)
+    links = [(min(a, b), max(a, b)) for a, b in zip(order, order[1:])] + [(500, 501), (501, 502)]
+    found = dict(near_duplicates.components(spark.createDataFrame(links, "a long, b long")).collect())
+    assert found == dict.fromkeys(range(1, 200), 0) | {501: 500, 502: 500}
+    assert len(rounds) <= 10
+
+
+def test_large_buckets_meet_in_blocks(spark, monkeypatch):
+    """Every pair between classes shares a block; texts of the largest class don't meet there in full."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", 10)
+    texts = [(k, 0 if k < 30 else k % 4, b"", [7, 8]) for k in range(42)]
+    rows = near_duplicates.meetings(
+        spark.createDataFrame(texts, "id long, class long, slots binary, bands array<long>")
+    ).collect()
+    tasks = {}
+    for r in rows:
+        tasks.setdefault((r["bucket"], r["pair"]), set()).add(r["id"])
+    together = {(a, b) for ids in tasks.values() for a in ids for b in ids}
+    classes = {k: c for k, c, _, _ in texts}
+    assert all((a, b) in together for a in classes for b in classes if classes[a] != classes[b])
+    assert len({b for b, _ in tasks}) == 1 and len(rows) < 42 * 12
