@@ -25,6 +25,7 @@ from html import unescape
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructType
 
 from gapwise.llm.common import table
 
@@ -251,12 +252,12 @@ def extract(pages: DataFrame, html_col: str = "html") -> DataFrame:
         for batch in batches:
             texts = [main_text(h.as_py()) for h in batch.column(1)]
             sizes = pa.array(map(len, texts), pa.int64())
-            yield pa.record_batch([batch.column(0), pa.array(texts, pa.string()), sizes], names)
+            yield pa.record_batch([batch.column(0), pa.array(texts, pa.string()), sizes], ["row", "text", "n_chars"])
 
-    names = ["row", "text", "n_chars"]
     kept = [F.col(f"`{c}`") for c in pages.columns if c != html_col]
     rows = pages.select(F.struct(*kept).alias("row"), F.col(html_col).alias("html"))
-    return rows.mapInArrow(run, f"row {rows.schema['row'].dataType.simpleString()}, text string, n_chars long")
+    schema = StructType([rows.schema["row"]]).add("text", StringType()).add("n_chars", LongType())
+    return rows.mapInArrow(run, schema)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,8 +16,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 T = TypeVar("T")
 
 #: Entries, and characters in their words, that a cache may hold before it starts afresh.
-MOST_CACHED = 600_000
-MOST_CACHED_CHARACTERS = 16_000_000
+MOST_CACHED = 200_000
+MOST_CACHED_CHARACTERS = 6_000_000
 
 #: ``str.split`` also splits at these; for the tokenizer they are ordinary characters.
 _SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")

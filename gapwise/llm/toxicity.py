@@ -27,6 +27,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructType
 
 from gapwise.llm.common import let, table, words_of
 
@@ -38,6 +39,8 @@ BEGINNINGS = (4, 5)
 MARGIN = 2.0
 #: A text is toxic from this score on.
 TOXIC = 0.5
+#: Words whose readings and weights a task keeps before it starts afresh.
+MOST_CACHED = 100_000
 
 #: Letters that a character may stand for inside a word; the empty string drops it.
 LOOK_ALIKES = {
@@ -162,7 +165,7 @@ def restored_words(text: str, model: np.ndarray, known: dict[str, str]) -> set[s
     found = set()
     for word in set(text.split()):
         if (meant := known.get(word)) is None:
-            if len(known) > 300_000:
+            if len(known) > MOST_CACHED:
                 known.clear()
             known[word] = meant = read_word(word, model)
         found.add(meant)
@@ -286,17 +289,18 @@ def score(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> Data
         model, known, doubts = shipped.value, {}, {}
         for batch in batches:
             scores = []
-            for text in batch.column(1):
+            for text in batch.column(0).field(at):
                 words = restored_words(text.as_py() or "", model.characters, known)
                 for word in words.difference(doubts):
                     doubts[word] = model.doubt(word)
                 scores.append(-math.expm1(sum(map(doubts.__getitem__, words))) + 0.0)
-                if len(doubts) > 300_000:
+                if len(doubts) > MOST_CACHED:
                     doubts.clear()
             yield pa.record_batch([batch.column(0), pa.array(scores, pa.float64())], ["row", "score"])
 
-    rows = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(run, f"row {rows.schema['row'].dataType.simpleString()}, score double")
+    at = docs.columns.index(text_col)
+    rows = docs.select(F.struct("*").alias("row"))
+    return rows.mapInArrow(run, StructType([*rows.schema.fields]).add("score", DoubleType()))
 
 
 def is_held_out(doc_id: str = "doc_id") -> Column:

@@ -346,3 +346,10 @@ def test_large_buckets_meet_in_blocks(spark, monkeypatch):
     classes = {k: c for k, c, _, _ in texts}
     assert all((a, b) in together for a in classes for b in classes if classes[a] != classes[b])
     assert len({b for b, _ in tasks}) == 1 and len(rows) < 42 * 12
+
+
+def test_extra_columns_may_have_any_name(spark):
+    rows = spark.createDataFrame([(1, "some text", "x")], ["doc_id", "text", "a b: c"])
+    labels = spark.createDataFrame([(1, 0)], "doc_id long, toxic int")
+    assert toxicity.keep_civil(rows, labels).collect() == rows.collect()
+    assert html_text.extract(rows, "text").first()["row"]["a b: c"] == "x"
