@@ -195,7 +195,12 @@ def meetings(texts: DataFrame) -> DataFrame:
     )
 
 
-def verified(links: DataFrame, rows: DataFrame) -> DataFrame:
+def bodies(rows: DataFrame) -> DataFrame:
+    """``(digest, text)``: each different text once."""
+    return rows.select(F.md5("text").alias("digest"), "text").dropDuplicates(["digest"])
+
+
+def verified(links: DataFrame, texts: DataFrame, rows: DataFrame) -> DataFrame:
     """The links whose bags overlap enough, by the whole texts."""
 
     def overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,13 +213,14 @@ def verified(links: DataFrame, rows: DataFrame) -> DataFrame:
                 kept.append(similarity(first, bag(right.as_py())) >= SIMILARITY)
             yield pa.record_batch([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    texts = rows.select("id", "text")
-    whole = (
-        links.join(texts.toDF("b", "right"), "b")
-        .join(texts.toDF("a", "left"), "a")
-        .select("a", "b", "left", "right")
+    digests, whole = texts.select("id", "digest"), bodies(rows)
+    both = (
+        links.join(digests.toDF("b", "of_b"), "b")
+        .join(digests.toDF("a", "of_a"), "a")
+        .join(whole.toDF("of_b", "right"), "of_b")
+        .join(whole.toDF("of_a", "left"), "of_a")
     )
-    return whole.mapInArrow(overlap, "a long, b long")
+    return both.select("a", "b", "left", "right").mapInArrow(overlap, "a long, b long")
 
 
 def links_between(texts: list[str], classes: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -262,7 +268,9 @@ def missing_links(texts: DataFrame, rows: DataFrame) -> DataFrame:
         meetings(texts)
         .groupBy("bucket", "pair")
         .applyInPandas(undecided, "bucket long, pair long, id long, class long")
-        .join(rows.select("id", "text"), "id")
+        .join(texts.select("id", "digest"), "id")
+        .join(bodies(rows), "digest")
+        .select("bucket", "pair", "id", "class", "text")
         .groupBy("bucket", "pair")
         .applyInPandas(compare, "a long, b long")
         .distinct()
@@ -302,6 +310,8 @@ def components(links: DataFrame) -> DataFrame:
 def grouped(rows: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The classes of ``(id, doc_id, text)`` rows, whose ``id`` is unique and never null.
 
+    The ids need not be the same each time that the rows are read.
+
     Gives the rows' sketches, ``(digest, class)`` for every text with words, and ``(class, head)``,
     where ``head`` is the row with the smallest document id.
     """
@@ -314,7 +324,7 @@ def grouped(rows: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         .select("digest", "head.id", "head", "slots", "bands"),
         "texts",
     )
-    linked = components(verified(stored(likely(first_meetings(texts), texts), "candidates"), rows))
+    linked = components(verified(stored(likely(first_meetings(texts), texts), "candidates"), texts, rows))
     parted = texts.join(linked, "id", "left").withColumn("class", F.coalesce("first", "id"))
     missing = stored(missing_links(parted, rows), "missing-links")
     if not missing.isEmpty():
@@ -325,8 +335,7 @@ def grouped(rows: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
 
 def classes(docs: DataFrame) -> DataFrame:
     """``(doc_id, class_id)`` for every document; needs columns ``doc_id`` and ``text``."""
-    rows = numbered(docs.select("doc_id", "text")).select(F.col("key").alias("id"), "row.*")
-    found, by_text, heads = grouped(rows)
+    found, by_text, heads = grouped(docs.select(F.monotonically_increasing_id().alias("id"), "doc_id", "text"))
     named = by_text.join(heads, "class").select("digest", F.col("head.doc_id").alias("class_id"))
     alone = found.where("slots is null").select("doc_id", F.col("doc_id").alias("class_id"))
     with_words = found.where("slots is not null").select("digest", "doc_id")

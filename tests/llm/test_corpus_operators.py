@@ -173,14 +173,15 @@ def test_a_class_holds_where_its_strongest_estimates_are_refuted(spark, monkeypa
     assert expected[1] == 0 and len(set(expected)) > 1
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     # As if every proposed link had been refuted.
-    monkeypatch.setattr(near_duplicates, "verified", lambda links, rows: links.where("false").select("a", "b"))
+    monkeypatch.setattr(near_duplicates, "verified", lambda links, *_: links.where("false").select("a", "b"))
     assert dict(near_duplicates.classes(rows).collect()) == dict(enumerate(expected))
 
 
 def test_high_estimates_are_checked_on_the_texts(spark):
     rows = spark.createDataFrame([(0, prose(60, 1)), (1, prose(60, 2)), (2, prose(60, 1) + " end")], "id long, text string")
     links = spark.createDataFrame([(0, 1, 1.0), (0, 2, 0.97)], "a long, b long, estimate double")
-    assert near_duplicates.verified(links, rows).collect() == [(0, 2)]
+    texts = rows.select("id", F.md5("text").alias("digest"))
+    assert near_duplicates.verified(links, texts, rows).collect() == [(0, 2)]
 
 
 def test_rows_without_or_with_repeated_ids(spark):
