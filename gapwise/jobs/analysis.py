@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from gapwise.functions.grams import utc_instant, utc_month
 from gapwise.jobs.model import corpus, model, token_counts, vocabulary
 from gapwise.operators import grams as ngo
+from gapwise.operators import scoring as sc
 from gapwise.operators import vocab as vc
 from gapwise.params import DEFAULT
 from gapwise.plans import keyed
+from gapwise.plans import substitutes as sb
 from gapwise.plans import training as tr
 from gapwise.sources.corpus import accounts, subject_lines
 from gapwise.jobs import reference_sql as rs
@@ -33,6 +35,11 @@ def hot_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
     return top.select("rank", "masked_ngram", "denominator")
 
 
+def word_substitutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten words most interchangeable with each word, judged by the gaps that both can fill."""
+    return sb.substitutes(sc.filter_special_words(model(spark, data_dir).filler))
+
+
 def context_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     filler = model(spark, data_dir).filler
     unk = DEFAULT.unk
@@ -240,3 +247,18 @@ VOCAB_SIZE_BY_MIN_FREQ_SQL = rs.with_model(
     "regexp_full_match(token, '[a-zA-Z.?!]+') AND count >= m), 1000000)::BIGINT AS vocab_size "
     "FROM range(1, 11) r(m)"
 )
+WORD_SUBSTITUTES_SQL = rs.with_model(
+    """, fills AS (SELECT masked_ngram, word FROM filler WHERE word NOT IN ('<unk>', '<sos>', '<eos>')),
+sizes AS (SELECT word, count(*) AS n FROM fills GROUP BY word),
+shared AS (
+  SELECT a.word, b.word AS substitute, count(*) AS n FROM fills a JOIN fills b USING (masked_ngram)
+  WHERE a.word <> b.word GROUP BY a.word, b.word
+),
+alike AS (
+  SELECT shared.word, substitute, shared.n::DOUBLE / (x.n + y.n - shared.n) AS similarity
+  FROM shared JOIN sizes x ON x.word = shared.word JOIN sizes y ON y.word = substitute
+)
+SELECT word, rank::INTEGER AS rank, substitute, similarity FROM (
+  SELECT *, row_number() OVER (PARTITION BY word ORDER BY similarity DESC, substitute) AS rank FROM alike
+) WHERE rank <= 10"""
+)

@@ -13,6 +13,7 @@ from gapwise.jobs.model import model
 from gapwise.operators import grams as ngo
 from gapwise.operators import scoring as sc
 from gapwise.params import DEFAULT
+from gapwise.plans import context_weights as cw
 from gapwise.plans import fit as ft
 from gapwise.plans import training as tr
 from gapwise.sources.corpus import subject_lines, word_picks
@@ -163,6 +164,20 @@ def tune_smoothing_k(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_k.withColumn("chosen", F.row_number().over(best) == 1)
 
 
+def learn_context_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far to trust the exact context, each neighbour alone and plain frequency, learned from later sends."""
+    train_rows, held = _split_by_time(spark, data_dir)
+    trained = tr.train(train_rows, DEFAULT).keep_counts()
+    # Without training occurrences there is nothing to weigh.
+    rows = cw.estimated(_held_out_counts(held, trained), trained.filler, trained.vocab_size)
+    found = None if trained.filler.isEmpty() else cw.fit(rows)
+    trained.release()
+    weights = [] if found is None else [
+        (name, float(w), found[1]) for name, w in zip(cw.ESTIMATES, found[0], strict=True)
+    ]
+    return spark.createDataFrame(weights, "estimate string, weight double, mean_log_prob double")
+
+
 # Reference SQL (DuckDB) for the evaluation jobs.
 _FIT_ROWS = (
     "SELECT r.draft_id, r.revision, r.orig_ngram, r.m[2] AS word, "

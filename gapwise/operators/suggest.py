@@ -43,11 +43,13 @@ def oov_replace_ngram(
     params: ModelParams = DEFAULT,
     *,
     broadcastable: bool = True,
+    as_of: str | None = None,
 ) -> DataFrame:
     """Add ``orig_word``, ``replaced_ngram`` and ``masked_ngram`` to rows with ``orig_ngram``.
 
     The n-gram is split at runs of spaces (a leading empty part is kept); each part outside
-    ``token_set`` becomes ``unk``; a missing position stays missing.
+    ``token_set`` becomes ``unk``; a missing position stays missing. ``as_of`` as in
+    :func:`gapwise.operators.vocab.map_to_vocab`.
     """
     parts = F.split(F.rtrim(F.col("orig_ngram")), " +")
     cols = [f"_q{i}" for i in range(params.n)]
@@ -60,7 +62,7 @@ def oov_replace_ngram(
             **{c: F.get(parts, i) for i, c in enumerate(cols)},
         }
     )
-    df = map_to_vocab(df, cols, token_set, params, broadcastable=broadcastable)
+    df = map_to_vocab(df, cols, token_set, params, broadcastable=broadcastable, as_of=as_of)
     mapped = [F.col(c) for c in cols]
     return df.withColumns(
         {

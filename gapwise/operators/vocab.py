@@ -121,14 +121,17 @@ def map_to_vocab(
     broadcastable: bool = True,
     group_cols: Sequence[str] = (),
     keep_null: bool = True,
+    as_of: str | None = None,
 ) -> DataFrame:
     """Replace each named column's value by ``unk`` unless it is in ``vocab_tokens``.
 
     One left join per column against the same lookup table; a broadcast hash join when the
     table's size is bounded, otherwise a shuffle join (the only choice when the vocabulary is
-    kept per group, which is joined on the group columns too). Null stays null.
+    kept per group, which is joined on the group columns too). Null stays null. ``as_of`` names
+    a column of ``df``: a token then counts only where its ``since`` isn't above that column.
     """
-    side = vocab_tokens.select(*group_cols, "token").withColumn("_hit", F.lit(True))
+    hit_value = F.col("since") if as_of else F.lit(True)
+    side = vocab_tokens.select(*group_cols, "token", hit_value.alias("_hit"))
     side = _lookup_side(side, params, broadcastable and not group_cols)
     out = df
     for i, c in enumerate(columns):
@@ -142,7 +145,8 @@ def map_to_vocab(
         for g in group_cols:
             cond = cond & (out[g].eqNullSafe(right[f"__vg{i}_{g}"]))
         out = out.join(right, cond, "left")
-        mapped: Column = F.when(F.col(hit), F.col(c)).otherwise(F.lit(params.unk))
+        known = F.col(hit) <= F.col(as_of) if as_of else F.col(hit)
+        mapped: Column = F.when(known, F.col(c)).otherwise(F.lit(params.unk))
         if keep_null:
             mapped = F.when(F.col(c).isNull(), F.lit(None).cast("string")).otherwise(mapped)
         out = out.withColumn(c, mapped).drop(f"__vt{i}", hit, *[f"__vg{i}_{g}" for g in group_cols])

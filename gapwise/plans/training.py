@@ -80,20 +80,18 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(renamed, cond, how).drop(*[f"__r_{k}" for k in keys])
 
 
-def weighted_subjects(
+def distinct_subjects(
     corpus: DataFrame,
     params: ModelParams = DEFAULT,
     text_col: str = "subject",
     group_cols: Sequence[str] = (),
 ) -> DataFrame:
-    """Distinct subjects with their number of copies: ``(group..., weight, tokens)``, cached.
+    """Distinct subjects with their number of copies: ``(group..., weight, tokens)``.
 
     ``tokens`` is null for subjects under ``min_tokens`` tokens; every consumer explodes the
     array, so such rows contribute nothing. Gating inside the projection rather than
     filtering matters: Catalyst would push a length filter below the aggregate with the
-    regex chain inlined several times, running it repeatedly in the scan stage. The cached
-    table is what the vocabulary and n-gram passes both read; release it with
-    ``unpersist()`` (or :meth:`HintModel.release`) when done.
+    regex chain inlined several times, running it repeatedly in the scan stage.
     """
     distinct = (
         corpus.where(F.col(text_col).isNotNull())
@@ -104,9 +102,20 @@ def weighted_subjects(
     # into both the gate's condition and its value.
     toks = distinct.select(*group_cols, "weight", tx.tokens_of(F.col(text_col)).alias("tokens"))
     gated = F.when(F.size("tokens") >= params.min_tokens, F.col("tokens"))
-    return toks.select(*group_cols, "weight", gated.alias("tokens")).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    return toks.select(*group_cols, "weight", gated.alias("tokens"))
+
+
+def weighted_subjects(
+    corpus: DataFrame,
+    params: ModelParams = DEFAULT,
+    text_col: str = "subject",
+    group_cols: Sequence[str] = (),
+) -> DataFrame:
+    """:func:`distinct_subjects`, cached for the vocabulary and n-gram passes, which both read it.
+
+    Release it with ``unpersist()`` (or :meth:`HintModel.release`) when done.
+    """
+    return distinct_subjects(corpus, params, text_col, group_cols).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def train(

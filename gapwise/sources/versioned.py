@@ -49,6 +49,11 @@ def read_version(spark: SparkSession, root: str, name: str, version: int) -> Dat
     return spark.read.parquet(f"{root}/{name}/v={version}")
 
 
+def read_all(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """All versions of a table, with the version as column ``v``; None if there is none."""
+    return _read(spark, f"{root}/{name}")
+
+
 def write_version(df: DataFrame, root: str, name: str, version: int) -> None:
     df.write.mode("overwrite").parquet(f"{root}/{name}/v={version}")
 

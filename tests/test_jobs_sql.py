@@ -17,20 +17,21 @@ JOBS = {
               "hints_top_k", "hint_format", "train_hint_model", "corpus_scan", "vocab_write", "hints_write",
               "vocab_read", "hints_read", "hint_concat"],
     "drafts": ["oov_replace_ngram", "hint_lookup", "suggest_words", "hint_coverage_by_account",
-               "subject_distinct_trigrams", "hint_report", "hint_backoff_lookup"],
+               "subject_distinct_trigrams", "hint_report", "hint_backoff_lookup", "suggest_phrases"],
     "analysis": ["hot_contexts", "context_stats", "top_oov_tokens", "oov_rate_by_account",
                  "ngram_counts_by_account", "ngram_counts_by_month", "vocabulary_drift_by_month",
-                 "compare_vocabularies", "compare_hint_models", "vocab_size_by_min_freq"],
+                 "compare_vocabularies", "compare_hint_models", "vocab_size_by_min_freq", "word_substitutes"],
     "variants": ["next_word_hints", "bigram_hints", "hint_model_per_locale", "hint_model_per_account"],
     "evaluation": ["word_fit_scores", "subject_fit_score", "top_alternatives", "hint_hit_rate_on_picks",
                    "holdout_hit_rate", "tune_smoothing_k"],
     "streams": ["stream_token_counts_daily", "stream_train_hint_model", "stream_suggest_words",
-                "upsert_draft_suggestions"],
+                "upsert_draft_suggestions", "remove_account_from_model"],
 }
 # Jobs also checked on the odd-rows copy of the tables.
 ODD = ["tokenize", "text_split", "build_vocabulary", "train_hint_model", "suggest_words", "oov_rate_by_account",
        "hint_model_per_locale", "ngram_counts_by_month", "stream_token_counts_daily", "upsert_draft_suggestions",
-       "hint_hit_rate_on_picks", "word_fit_scores", "hint_coverage_by_account", "hint_backoff_lookup"]
+       "hint_hit_rate_on_picks", "word_fit_scores", "hint_coverage_by_account", "hint_backoff_lookup", "suggest_phrases",
+       "word_substitutes", "remove_account_from_model"]
 
 CASES = [(m, j) for m, js in JOBS.items() for j in js]
 
