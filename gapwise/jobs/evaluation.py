@@ -15,8 +15,9 @@ from gapwise.operators import scoring as sc
 from gapwise.params import DEFAULT
 from gapwise.plans import context_weights as cw
 from gapwise.plans import fit as ft
+from gapwise.plans import position_bias as pb
 from gapwise.plans import training as tr
-from gapwise.sources.corpus import subject_lines, word_picks
+from gapwise.sources.corpus import hint_lists, subject_lines, word_picks
 from gapwise.jobs import reference_sql as rs
 
 # Sends before this instant (UTC) train; later sends are held out.
@@ -178,6 +179,11 @@ def learn_context_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(weights, "estimate string, weight double, mean_log_prob double")
 
 
+def hint_position_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each place of a hint list is read, and how much each word appeals in its gap."""
+    return pb.position_bias(hint_lists(spark, data_dir, "list_id", "masked_ngram", "hints", "picked_word"))
+
+
 # Reference SQL (DuckDB) for the evaluation jobs.
 _FIT_ROWS = (
     "SELECT r.draft_id, r.revision, r.orig_ngram, r.m[2] AS word, "

@@ -32,5 +32,9 @@ def word_picks(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return read_table(spark, data_dir, "word_picks", *columns)
 
 
+def hint_lists(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return read_table(spark, data_dir, "hint_lists", *columns)
+
+
 def accounts(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return read_table(spark, data_dir, "accounts", *columns)
