@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -120,38 +121,55 @@ def _doubts(tag: str, attributes: str) -> frozenset[str]:
 def parse(html: str) -> Node:
     """The page as a tree. Nodes that are left out keep no text."""
     root = at = Node("", None)
+    opened: Counter[str] = Counter()
     position = 0
-    while match := MARKUP.search(html, position):
+    # Behind the last ">" no tag can end, so that looking for one ends there too.
+    last = html.rfind(">") + 1
+
+    def leave(node: Node) -> Node:
+        """End ``node`` and all that is open in it; returns what holds it."""
+        inner = at
+        while inner is not node.parent:
+            opened[inner.tag] -= 1
+            inner = inner.parent
+        return inner
+
+    while match := MARKUP.search(html, position, last):
         if not at.left_out and match.start() > position:
             at.inside.append(html[position : match.start()])
         position = match.end()
         closing, tag, attributes = match.groups()
         if tag is None:
+            if match[0].startswith("<!--") and not match[0].endswith("-->"):
+                position = len(html)
             continue
         tag = tag.lower()
         if closing:
-            node = at
-            while node.parent and node.tag != tag:
-                node = node.parent
-            at = node.parent or at
+            if opened[tag]:
+                node = at
+                while node.tag != tag:
+                    node = node.parent
+                at = leave(node)
             continue
-        if ends := ENDS.get(tag):
+        ends = ENDS.get(tag, ())
+        if any(opened[t] for t in ends):
             node = at
             while node.parent and node.tag not in ends and node.tag not in CONTAINERS:
                 node = node.parent
             if node.tag in ends:
-                at = node.parent
+                at = leave(node)
         node = Node(tag, at, _is_left_out(tag, attributes, at))
         if not node.left_out:
             node.doubts = _doubts(tag, attributes)
             at.inside.append(node)
         if tag in RAW:
-            end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.IGNORECASE).search(html, position)
+            end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.IGNORECASE).search(html, position, last)
             position = end.end() if end else len(html)
         elif tag not in VOID and not attributes.endswith("/"):
             at = node
+            opened[tag] += 1
     if not at.left_out:
-        at.inside.append(html[position:])
+        at.inside.append(html[position:].partition("<!--")[0])
     _drop_doubtful(root)
     return root
 
@@ -197,7 +215,7 @@ def _drop_doubtful(root: Node) -> None:
 
 
 def heart(root: Node) -> Node:
-    """The node that holds the article."""
+    """The node that holds the article, or several that hold parts of it."""
     nodes = _in_order(root)
     _count(nodes)
     share = root.link_chars / max(root.chars, 1)
@@ -208,10 +226,13 @@ def heart(root: Node) -> Node:
         node.density = node.chars / max(node.tags, 1) * math.log(ratio + 1) / math.log(base + 1)
     best = max(nodes, key=lambda n: sum(c.density for c in n.inside if isinstance(c, Node) and c.tag in BLOCKS))
     at = best
-    while at:
-        if at.tag in ("article", "main"):
-            return at
+    while at and at.tag not in ("article", "main"):
         at = at.parent
+    if at:
+        # The text can go on in further articles; teasers of other pages are far less dense.
+        beside = at.parent.inside if at.tag == "article" else []
+        near = [x for x in beside if isinstance(x, Node) and x.tag == "article" and x.density >= NEAR * at.density]
+        return Node("", None, inside=near) if len(near) > 1 else at
     while best.parent and best.tag != "body" and best.parent.density >= NEAR * best.density:
         best = best.parent
     return best

@@ -3,6 +3,7 @@
 All texts here are invented for the tests, the insults and broken pages among them.
 """
 
+import time
 import math
 import os
 import random
@@ -289,6 +290,26 @@ def test_page_text(spark):
     assert [texts[k] for k in (1, 2, 5, 6, 9)] == ["", "", "no markup", "open", "deep"]
 
 
+def test_page_text_in_several_articles():
+    def part(k):
+        told = "".join(f"<p>Sentence {k}.{j} of this story goes on for a while, as they all do.</p>" for j in range(3))
+        return f"<article><h2>Part {k}</h2>{told}</article>"
+
+    teaser = "<article><a href=x>Another story</a></article>"
+    page = f"<body><nav><a href=x>Home</a></nav><div>{part(1)}{part(2)}{teaser}{part(3)}</div></body>"
+    found = html_text.main_text(page).split("\n")
+    assert len(found) == 12 and [found[k] for k in (0, 4, 8)] == ["Part 1", "Part 2", "Part 3"]
+
+
+def test_broken_markup_takes_time_in_proportion():
+    # Made-up pages of a megabyte that never close what they open; work by the square would take hours.
+    for rest in ("<a " * 340_000, "<!" * 500_000, "<b>" * 50_000 + "</i>" * 200_000, "<script>" + "</script " * 100_000):
+        start = time.monotonic()
+        assert html_text.main_text("<p>text</p>" + rest).startswith("text")
+        assert time.monotonic() - start < 60
+    assert html_text.main_text("<p>a</p>b<!-- x <p>c</p> d") == "a\nb"
+
+
 def test_page_text_inside_wrappers():
     body = "<h1>Title</h1><p>A paragraph of the text.</p><p>And another one, a little longer.</p>"
     expected = "Title\nA paragraph of the text.\nAnd another one, a little longer."
