@@ -9,11 +9,12 @@ from gapwise.operators import scoring as sc
 from gapwise.operators import tokens as tk
 from gapwise.operators import vocab as vc
 from gapwise.params import DEFAULT, ModelParams
+from gapwise.plans import corrections
 from gapwise.plans import training as tr
 from gapwise.sources import model_store as store
 from gapwise.sources.corpus import corpus_scan as src_corpus_scan
 from gapwise.sources.corpus import subject_lines, table_path
-from gapwise.sources.workspace import new_work_dir
+from gapwise.sources.workspace import checkpoint_root, new_work_dir
 from gapwise.jobs import reference_sql as rs
 
 # The cap used by the capped-vocabulary job: small enough to bind on real corpora.
@@ -70,6 +71,13 @@ def oov_replace_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return vc.oov_replace_tokens(lines, vocabulary(spark, data_dir), DEFAULT)
 
 
+def correct_rare_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every kept line's tokens, misspelt words corrected to the vocabulary word that was probably meant."""
+    checkpoint_root(spark)
+    lines = subject_lines(spark, data_dir, "line_id", "subject")
+    return corrections.correct_rare_tokens(lines, model(spark, data_dir).keep_counts())
+
+
 def ngram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ngo.ngram_counts(model(spark, data_dir).filler, DEFAULT)
 
@@ -207,3 +215,18 @@ HINTS_WRITE_SQL = TRAIN_HINT_MODEL_SQL
 VOCAB_READ_SQL = rs.with_model("SELECT token FROM vocab")
 HINTS_READ_SQL = TRAIN_HINT_MODEL_SQL
 HINT_CONCAT_SQL = TRAIN_HINT_MODEL_SQL
+CORRECT_RARE_TOKENS_SQL = rs.with_model(
+    """, near AS (
+  SELECT t, token, count, levenshtein(t, token) AS d
+  FROM (SELECT DISTINCT t FROM pos WHERE regexp_full_match(t, '[a-zA-Z]+') AND t NOT IN (SELECT token FROM vocab)), vocab
+  WHERE regexp_full_match(token, '[a-zA-Z]+') AND abs(length(t) - length(token)) <= 2
+),
+nearest AS (SELECT * FROM near WHERE d <= 2 AND 2 * d < length(t) QUALIFY d = min(d) OVER (PARTITION BY t)),
+places AS (SELECT pos.rid, i, t, p[i] || ' # ' || p[i + 2] AS gap FROM pos JOIN padded USING (rid)),
+fixed AS (
+  SELECT rid, i, token FROM places JOIN nearest USING (t) LEFT JOIN filler ON masked_ngram = gap AND word = token
+  QUALIFY row_number() OVER (PARTITION BY rid, i ORDER BY coalesce(numerator, 0) DESC, nearest.count DESC, token) = 1
+)
+SELECT line_id, list(coalesce(f.token, pos.t) ORDER BY pos.i) AS tokens, count(f.token)::INTEGER AS n_corrected
+FROM pos JOIN kept USING (rid) LEFT JOIN fixed f ON f.rid = pos.rid AND f.i = pos.i GROUP BY pos.rid, line_id"""
+)

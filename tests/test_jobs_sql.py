@@ -15,7 +15,7 @@ JOBS = {
               "prediction_vocab", "oov_replace_tokens", "ngram_counts", "ngram_mask", "ngram_center_word",
               "context_totals", "attach_context_totals", "smoothed_probability", "filter_special_words",
               "hints_top_k", "hint_format", "train_hint_model", "corpus_scan", "vocab_write", "hints_write",
-              "vocab_read", "hints_read", "hint_concat"],
+              "vocab_read", "hints_read", "hint_concat", "correct_rare_tokens"],
     "drafts": ["oov_replace_ngram", "hint_lookup", "suggest_words", "hint_coverage_by_account",
                "subject_distinct_trigrams", "hint_report", "hint_backoff_lookup", "suggest_phrases"],
     "analysis": ["hot_contexts", "context_stats", "top_oov_tokens", "oov_rate_by_account",
@@ -31,7 +31,7 @@ JOBS = {
 ODD = ["tokenize", "text_split", "build_vocabulary", "train_hint_model", "suggest_words", "oov_rate_by_account",
        "hint_model_per_locale", "ngram_counts_by_month", "stream_token_counts_daily", "upsert_draft_suggestions",
        "hint_hit_rate_on_picks", "word_fit_scores", "hint_coverage_by_account", "hint_backoff_lookup", "suggest_phrases",
-       "word_substitutes", "remove_account_from_model"]
+       "word_substitutes", "remove_account_from_model", "correct_rare_tokens"]
 
 CASES = [(m, j) for m, js in JOBS.items() for j in js]
 
