@@ -3,12 +3,14 @@
 A row belongs to the UTC day of ``sent_at``. The day closes ``allowed_days`` after its end:
 a row ingested after that is late, is written to the late table and is never counted. The
 ingestion clock (the latest ``ingested_at`` seen) decides when a day can no longer change;
-such days move from the open table to the final table. Each micro-batch's results are
+such days move from the open table to the final table. A row in time for its day that a source
+delivers only after newer ones adds to the final counts; readers get one sum for each day and token. Each micro-batch's results are
 written under its epoch id, so a replayed epoch rewrites the same folders.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,17 +57,18 @@ def process_batch(
         clock = clock_now
     else:
         old = vt.read_version(spark, root, "open", prev)
-        open_counts = old.unionByName(counted).groupBy("day", "token").agg(
-            F.sum("count").cast("long").alias("count")
-        )
+        open_counts = _summed(old.unionByName(counted))
         clock = vt.read_version(spark, root, "clock", prev).unionByName(clock_now).agg(
             F.max("clock").alias("clock")
         )
     vt.write_version(clock, root, "clock", epoch)
     now = vt.read_version(spark, root, "clock", epoch).first()["clock"]
     is_final = F.lit(now is not None) & (close_time(F.col("day"), allowed_days) <= F.lit(now))
+    # Counted once for both tables.
+    open_counts = open_counts.persist(StorageLevel.MEMORY_AND_DISK)
     vt.write_version(open_counts.where(is_final), root, "final", epoch)
     vt.write_version(open_counts.where(~is_final), root, "open", epoch)
+    open_counts.unpersist()
     vt.commit(spark, root, epoch, note="daily token counts")
 
 
@@ -88,24 +91,21 @@ def start(
     )
 
 
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("day", "token").agg(F.sum("count").cast("long").alias("count"))
+
+
 def finalised(spark: SparkSession, root: str) -> DataFrame:
-    """Counts of every closed day, from all committed epochs."""
+    """Counts of every closed day, one row for each day and token."""
     v = vt.latest_version(spark, root)
-    parts = spark.read.parquet(f"{root}/final")
-    return parts.where(F.col("v") <= v).select("day", "token", "count")
+    return _summed(spark.read.parquet(f"{root}/final").where(F.col("v") <= v))
 
 
 def current(spark: SparkSession, root: str) -> DataFrame:
-    """Closed days plus the still-open days' running counts.
-
-    Summed by key, so a row that arrives after its day was closed (out of ingestion order)
-    still counts once.
-    """
+    """Closed days plus the still-open days' running counts."""
     v = vt.latest_version(spark, root)
-    both = finalised(spark, root).unionByName(
-        vt.read_version(spark, root, "open", v).select("day", "token", "count")
-    )
-    return both.groupBy("day", "token").agg(F.sum("count").cast("long").alias("count"))
+    final = spark.read.parquet(f"{root}/final").where(F.col("v") <= v).drop("v")
+    return _summed(final.unionByName(vt.read_version(spark, root, "open", v)))
 
 
 def late_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -64,6 +64,18 @@ def test_daily_counts_lateness_and_restart(spark, lines, scratch_dir):
     assert [r["line_id"] for r in daily_counts.late_rows(spark, root).collect()] == [5]
 
 
+def test_rows_in_time_that_arrive_after_their_day_was_closed(spark, lines, scratch_dir):
+    late_delivery = F.col("line_id").isin(2, 3)
+    for epoch, batch in enumerate([lines.where(~late_delivery), lines.where(late_delivery)]):
+        daily_counts.process_batch(spark, batch, scratch_dir, epoch, ALLOWED_LATE_DAYS)
+    final = {(r["day"].day, r["token"]): r["count"] for r in daily_counts.finalised(spark, scratch_dir).collect()}
+    assert daily_counts.finalised(spark, scratch_dir).count() == len(final)
+    assert final[1, "check"] == 3 and final[1, "balance"] == 2 and final[2, "save"] == 1
+    assert {tuple(r) for r in daily_counts.current(spark, scratch_dir).collect()} == {
+        tuple(r) for r in daily_counts.finalised(spark, scratch_dir).collect()
+    }
+
+
 def test_stream_training_equals_batch(spark, lines, scratch_dir):
     _write_batches(lines, f"{scratch_dir}/in", 4)
     root = f"{scratch_dir}/tables"
