@@ -15,7 +15,9 @@ from gapwise.params import DEFAULT
 from gapwise.plans import keyed
 from gapwise.plans import substitutes as sb
 from gapwise.plans import training as tr
+from gapwise.plans import word_vectors as wv
 from gapwise.sources.corpus import accounts, subject_lines
+from gapwise.sources.workspace import checkpoint_root
 from gapwise.jobs import reference_sql as rs
 
 # The first quarter of sends ends here (UTC).
@@ -40,6 +42,12 @@ def word_substitutes(spark: SparkSession, data_dir: str) -> DataFrame:
     return sb.substitutes(sc.filter_special_words(model(spark, data_dir).filler))
 
 
+def word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A vector of 50 numbers for each word; words used in similar gaps lie close together."""
+    checkpoint_root(spark)
+    return wv.word_vectors(sc.filter_special_words(model(spark, data_dir).keep_counts().filler))
+
+
 def context_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     filler = model(spark, data_dir).filler
     unk = DEFAULT.unk
