@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapwise.functions.grams import utc_day
-from gapwise.jobs.model import model, train_model_dir
+from gapwise.jobs.model import build_vocabulary, model, train_model_dir
 from gapwise.jobs.variants import BIGRAM_HINTS_SQL, bigram_hints
 from gapwise.operators import suggest as sg
 from gapwise.plans import daily_models as dm
@@ -32,7 +32,7 @@ def _mapped(spark: SparkSession, data_dir: str):
 
 
 def oov_replace_ngram(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, mapped = _mapped(spark, data_dir)
+    mapped = sug.mapped_draft_grams(drafts(spark, data_dir), build_vocabulary(spark, data_dir))
     return mapped.select("draft_id", "revision", "orig_ngram", "orig_word", "replaced_ngram")
 
 

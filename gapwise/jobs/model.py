@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gapwise.operators import grams as ngo
 from gapwise.operators import scoring as sc
@@ -67,8 +68,11 @@ def prediction_vocab(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def oov_replace_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = tk.tokenize(subject_lines(spark, data_dir, "line_id", "subject"), DEFAULT)
-    return vc.oov_replace_tokens(lines, vocabulary(spark, data_dir), DEFAULT)
+    """Each kept line's tokens as the model sees them; a text that was sent many times is mapped once."""
+    lines = subject_lines(spark, data_dir, "line_id", "subject")
+    texts = lines.select("subject", F.col("subject").alias("text")).distinct()
+    mapped = vc.oov_replace_tokens(tk.tokenize(texts, DEFAULT), vocabulary(spark, data_dir), DEFAULT)
+    return lines.join(mapped, F.col("subject") == F.col("text")).select("line_id", "tokens")
 
 
 def correct_rare_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,9 +155,9 @@ def hints_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vocab_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of a stored vocabulary, as scoring loads them."""
-    model_dir = train_model_dir(spark, data_dir)
-    v = store.latest_version(spark, model_dir)
-    return store.vocab_read(spark, store.version_path(model_dir, "vocabulary", v))
+    out = new_work_dir(spark, "vocabulary")
+    store.vocab_write(vocabulary(spark, data_dir), out)
+    return store.vocab_read(spark, out)
 
 
 def hints_read(spark: SparkSession, data_dir: str) -> DataFrame:
