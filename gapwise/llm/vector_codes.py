@@ -105,7 +105,7 @@ class Codebooks:
 
 def split_parts(vectors: np.ndarray) -> np.ndarray:
     vectors = np.pad(vectors.astype(np.int64), ((0, 0), (0, -vectors.shape[1] % PARTS)))
-    return vectors.reshape(len(vectors), PARTS, -1).transpose(1, 0, 2)
+    return vectors.reshape(len(vectors), PARTS, vectors.shape[1] // PARTS).transpose(1, 0, 2)
 
 
 def prepared(rows: DataFrame, id_col: str, vector_col: str) -> tuple[DataFrame, Codebooks]:
@@ -118,12 +118,15 @@ def prepared(rows: DataFrame, id_col: str, vector_col: str) -> tuple[DataFrame,
     smallest = in_order.first()
     length = len(smallest[0]) if smallest else 0
     kept, in_order = (df.where(F.size("whole") == length) for df in (kept, in_order))
-    first = np.array([r[0] for r in in_order.limit(ENTRIES).collect()], np.int64).reshape(-1, length)
+    first = [r[0] for r in in_order.limit(ENTRIES).collect()]
+    first = np.array(first, np.int64).reshape(len(first), length)
     entries = split_parts(first)
     books = Codebooks(entries, np.stack([spread(e) for e in entries]) if len(first) else entries)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            if not len(batch):
+                continue
             parts = books.cut(batch.column(1))
             away = np.stack([distances(p, pivots) for p, pivots in zip(parts, books.pivots, strict=True)], axis=1)
             ends = np.arange(len(batch) + 1, dtype=np.int32) * away[0].size
