@@ -25,13 +25,13 @@ JOBS = {
     "evaluation": ["word_fit_scores", "subject_fit_score", "top_alternatives", "hint_hit_rate_on_picks",
                    "holdout_hit_rate", "tune_smoothing_k"],
     "streams": ["stream_token_counts_daily", "stream_train_hint_model", "stream_suggest_words",
-                "upsert_draft_suggestions", "remove_account_from_model"],
+                "upsert_draft_suggestions", "remove_account_from_model", "wording_change_days"],
 }
 # Jobs also checked on the odd-rows copy of the tables.
 ODD = ["tokenize", "text_split", "build_vocabulary", "train_hint_model", "suggest_words", "oov_rate_by_account",
        "hint_model_per_locale", "ngram_counts_by_month", "stream_token_counts_daily", "upsert_draft_suggestions",
        "hint_hit_rate_on_picks", "word_fit_scores", "hint_coverage_by_account", "hint_backoff_lookup", "suggest_phrases",
-       "word_substitutes", "remove_account_from_model", "correct_rare_tokens"]
+       "word_substitutes", "remove_account_from_model", "correct_rare_tokens", "wording_change_days"]
 
 CASES = [(m, j) for m, js in JOBS.items() for j in js]
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gapwise.jobs.streams import ALLOWED_LATE_DAYS
 from gapwise.plans import training as tr
 from gapwise.sources import model_store as store
-from gapwise.streaming import daily_counts, incremental, reports
+from gapwise.streaming import daily_counts, incremental, reports, wording_changes
 from gapwise.plans import training as training
 
 
@@ -76,6 +76,34 @@ def test_rows_in_time_that_arrive_after_their_day_was_closed(spark, lines, scrat
     }
 
 
+def test_changed_wording_is_found_in_any_order_of_arrival(spark, scratch_dir):
+    # Made-up lines: from the 41st day on "sale" stands in half of them instead of a tenth.
+    rows = spark.range(90 * 40).select(
+        "id",
+        F.timestamp_seconds(F.lit(1767225600) + F.col("id") / 40 * 86400).alias("sent_at"),
+        F.when(F.col("id") % F.when(F.col("id") < 1600, 10).otherwise(2) == 0, "the sale is on").otherwise("the news is out")
+        .alias("subject"),
+    ).withColumn("ingested_at", F.col("sent_at"))
+    straggler = F.col("id") % 7 == 3
+    splits = {
+        "whole": [F.lit(True)],
+        "by time": [F.col("id") < 1700, F.col("id") >= 1700],
+        "out of order": [~straggler, straggler],
+    }
+    found = {}
+    for name, batches in splits.items():
+        root = f"{scratch_dir}/{name}"
+        for epoch, part in enumerate(batches):
+            wording_changes.process_batch(spark, rows.where(part), root, epoch)
+        # A batch that is replayed after a stop changes nothing.
+        wording_changes.process_batch(spark, rows.where(batches[-1]), root, len(batches) - 1)
+        assert wording_changes.reported(spark, root).where("token = 'sale'").count() == 1
+        found[name] = sorted(map(tuple, wording_changes.at_end_of_input(spark, root).collect()))
+    sale = next(r for r in found["whole"] if r[0] == "sale")
+    assert str(sale[1]) in ("2026-02-10", "2026-02-11") and sale[2] == "rise" and 0.09 < sale[3] < 0.15
+    assert found["whole"] == found["by time"] == found["out of order"]
+
+
 def test_stream_training_equals_batch(spark, lines, scratch_dir):
     _write_batches(lines, f"{scratch_dir}/in", 4)
     root = f"{scratch_dir}/tables"
