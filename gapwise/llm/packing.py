@@ -1,35 +1,43 @@
 """Packing documents into fixed-length training sequences, neighbours by content together.
 
-Documents are spread over shards of bounded size. Each shard builds an inverted index of its
-documents' tokens with BM25 weights. A seed document opens a sequence, and the index returns the
-unused documents most like it, which fill the sequence one after the other. The last one is cut
-where the sequence ends, and its rest opens the next. Only the last sequence of a shard has
-padding, and every token lies in exactly one piece.
+Documents are tokenized once and sorted by their topic: those of their tokens that come first in
+an order of the vocabulary that favours rare tokens. So documents that share rare tokens lie side
+by side, however large the corpus is, and a topic of any size is spread over as many tasks as it
+needs. Each stretch of about a million tokens is a shard, with an inverted index of all its
+tokens and their BM25 weights; how rare a token is, is counted over the whole corpus. A seed
+document opens a sequence, and the index returns the unused documents most like it, which fill
+the sequence one after the other. The last one is cut where the sequence ends, and its rest opens
+the next. Only the last sequence of a shard has padding, and every token lies in exactly one piece.
 
 Defined results: a null or empty text is a document of just the end token. Repeated rows are
 packed as often as they occur. Extra columns are not read, and an empty table gives an empty
-result. Reruns over the same rows give the same sequences.
+result. Where one shard ends and the next begins can differ between runs.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gapwise.llm.common import table
+from gapwise.llm.common import stored, table
 from gapwise.llm.tokenizers_by_word import MOST_CACHED, ByWord, load, merger, pre_tokens
 
 SEQUENCE_TOKENS = 2048
 #: Ends every document.
 END_TOKEN = 1
-#: Text that one task indexes at a time, about.
-SHARD_BYTES = 4_000_000
+#: Tokens that are indexed at a time, about, and those that one task gets on large input.
+SHARD_TOKENS = 1_000_000
+TASK_TOKENS = 64_000_000
+#: Tokens that make up a document's topic.
+TOPIC_TOKENS = 3
 #: The usual saturation and length settings of BM25.
 K1, B = 1.2, 0.75
 
@@ -57,39 +65,74 @@ def _encoder(content: str) -> ByWord[bytes]:
     return ByWord(encode)
 
 
+@dataclass
+class Corpus:
+    """What BM25 needs to know of all documents; ``found_in`` has one entry for each token id."""
+
+    docs: int
+    tokens: int
+    found_in: np.ndarray
+
+    @classmethod
+    def of(cls, docs: list[np.ndarray]) -> Corpus:
+        terms = np.concatenate([np.unique(d) for d in docs])
+        return cls(len(docs), sum(map(len, docs)), np.bincount(terms))
+
+    def rarity(self) -> np.ndarray:
+        return np.log1p((self.docs - self.found_in + 0.5) / (self.found_in + 0.5))
+
+    def topic_order(self) -> np.ndarray:
+        """Each token's place in a random order in which rare tokens tend to come first.
+
+        Two documents then have the same first token with a chance that is their overlap weighted
+        by rarity. Tokens of a single document relate it to no other and come last.
+        """
+        weight = np.where(self.found_in > 1, self.rarity() ** 2, 1e-9)
+        return np.argsort(np.argsort(np.random.default_rng(1).exponential(size=len(weight)) / weight))
+
+
 class Index:
     """An inverted index of documents, each an array of token ids."""
 
-    def __init__(self, docs: list[np.ndarray]):
+    def __init__(self, docs: list[np.ndarray], corpus: Corpus):
         found = [np.unique(d, return_counts=True) for d in docs]
         self.terms = [terms for terms, _ in found]
-        sizes = [len(t) for t in self.terms]
-        doc = np.repeat(np.arange(len(docs)), sizes)
+        doc = np.repeat(np.arange(len(docs)), [len(t) for t in self.terms])
         term, times = (np.concatenate(x) for x in zip(*found, strict=True))
         lengths = np.array([len(d) for d in docs], float)
-        # Tokens of more than half of the documents tell none apart.
-        common = 2 * np.bincount(term) > len(docs)
-        order = np.argsort(term, kind="stable")
-        order = order[~common[term[order]]]
-        self.doc, times = doc[order], times[order]
-        found_in = np.bincount(term[order], minlength=len(common))
-        self.ends = np.concatenate([[0], found_in.cumsum()])
-        n = found_in[term[order]]
-        rarity = np.log1p((len(docs) - n + 0.5) / (n + 0.5))
-        norm = K1 * (1 - B + B * lengths[self.doc] / lengths.mean())
-        self.weight = rarity * times * (K1 + 1) / (times + norm)
+        norm = K1 * (1 - B + B * lengths * corpus.docs / corpus.tokens)
+        weight = corpus.rarity()[term] * times * (K1 + 1) / (times + norm[doc])
+        # Tokens of many documents have a weight for each document, the others a list of theirs.
+        found_in = np.bincount(term, minlength=len(corpus.found_in))
+        common = 8 * found_in > len(docs)
+        self.row = np.where(common, np.cumsum(common) - 1, -1)
+        self.common = np.zeros((common.sum(), len(docs)), np.float32)
+        often = common[term]
+        self.common[self.row[term[often]], doc[often]] = weight[often]
+        order = np.flatnonzero(~often)
+        order = order[np.argsort(term[order], kind="stable")]
+        self.doc, self.weight = doc[order], weight[order]
+        self.ends = np.concatenate([[0], np.where(common, 0, found_in).cumsum()])
 
     def scores(self, seed: int) -> np.ndarray:
         """The BM25 score of every document for all terms of the seed."""
-        starts, ends = self.ends[self.terms[seed]], self.ends[self.terms[seed] + 1]
+        terms = self.terms[seed]
+        starts, ends = self.ends[terms], self.ends[terms + 1]
         sizes = ends - starts
         at = np.arange(sizes.sum()) + np.repeat(starts - (sizes.cumsum() - sizes), sizes)
-        return np.bincount(self.doc[at], self.weight[at], minlength=len(self.terms))
+        asked = np.zeros(len(self.common), np.float32)
+        asked[self.row[terms][self.row[terms] >= 0]] = 1
+        return np.bincount(self.doc[at], self.weight[at], minlength=len(self.terms)) + asked @ self.common
 
 
-def fill(docs: list[np.ndarray], length: int = SEQUENCE_TOKENS) -> Iterator[tuple[int, int, int, int, int]]:
-    """Pieces ``(document, start, size, sequence, offset)`` that fill sequences of ``length``."""
-    index = Index(docs)
+def fill(
+    docs: list[np.ndarray], length: int = SEQUENCE_TOKENS, corpus: Corpus | None = None
+) -> Iterator[tuple[int, int, int, int, int]]:
+    """Pieces ``(document, start, size, sequence, offset)`` that fill sequences of ``length``.
+
+    ``corpus`` describes the documents that these are part of, if there are more.
+    """
+    index = Index(docs, corpus or Corpus.of(docs))
     unused = np.ones(len(docs), bool)
     sequence, offset = 0, 0
 
@@ -116,44 +159,126 @@ def fill(docs: list[np.ndarray], length: int = SEQUENCE_TOKENS) -> Iterator[tupl
             doc = next(alike, None)
 
 
+def tokenized(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """``(row, doc_id, ids)``, stored: every document's tokens as little-endian 32-bit numbers."""
+    with open(tokenizer_file, encoding="utf-8") as f:
+        shipped = docs.sparkSession.sparkContext.broadcast(f.read())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        encoder, end = _encoder(shipped.value), END_TOKEN.to_bytes(4, "little")
+        for batch in batches:
+            ids = [b"".join([*encoder.of(t.as_py() or ""), end]) for t in batch.column(2)]
+            yield pa.record_batch([*batch.columns[:2], pa.array(ids, pa.binary())], ["row", "doc_id", "ids"])
+
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    return stored(rows.mapInArrow(run, f"row long, doc_id {id_type}, ids binary"), "tokens")
+
+
+def _arrays(ids: pa.Array) -> list[np.ndarray]:
+    return [np.frombuffer(i.as_buffer(), "<u4") for i in ids]
+
+
+def described(tokens: DataFrame) -> Corpus:
+    """Statistics over all documents. One row for each entry of the vocabulary is collected."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found_in, docs, size = np.zeros(0, np.int64), 0, 0
+        for batch in batches:
+            arrays = _arrays(batch.column(0))
+            if arrays:
+                part = Corpus.of(arrays)
+                more = np.zeros(max(len(found_in), len(part.found_in)), np.int64)
+                more[: len(found_in)] += found_in
+                more[: len(part.found_in)] += part.found_in
+                found_in, docs, size = more, docs + part.docs, size + part.tokens
+        terms = np.flatnonzero(found_in)
+        columns = [np.append(terms, [-1, -2]), np.append(found_in[terms], [docs, size])]
+        yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], ["term", "n"])
+
+    counted = tokens.select("ids").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n"))
+    counts = dict(map(tuple, counted.collect()))
+    docs, size = counts.pop(-1, 0), counts.pop(-2, 0)
+    found_in = np.zeros(max(counts, default=0) + 1, np.int64)
+    found_in[[*counts]] = [*counts.values()]
+    return Corpus(docs, size, found_in)
+
+
+def by_topic(tokens: DataFrame, corpus: Corpus) -> DataFrame:
+    """The documents in the order of their topics, over tasks of about equal size."""
+    order = tokens.sparkSession.sparkContext.broadcast(corpus.topic_order().astype(np.int32))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            topics = []
+            for ids in _arrays(batch.column(2)):
+                places, topic = order.value[ids], []
+                while len(topic) < TOPIC_TOKENS and len(places):
+                    topic.append(places.min())
+                    places = places[places > topic[-1]]
+                topics.append(topic)
+            yield pa.record_batch([*batch.columns, pa.array(topics, pa.list_(pa.int32()))], [*batch.schema.names, "topic"])
+
+    id_type = tokens.schema["doc_id"].dataType.simpleString()
+    tasks = min(corpus.tokens // SHARD_TOKENS, 4 * tokens.sparkSession.sparkContext.defaultParallelism)
+    return (
+        tokens.mapInArrow(run, f"row long, doc_id {id_type}, ids binary, topic array<int>")
+        .repartitionByRange(max(1, tasks, corpus.tokens // TASK_TOKENS), "topic", "row")
+        .sortWithinPartitions("topic", "row")
+    )
+
+
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows in stretches of about ``SHARD_TOKENS``; ``ids`` is the second column."""
+    parts, size = [], 0
+    for batch in batches:
+        start = 0
+        for at, ids in enumerate(batch.column(1), 1):
+            size += len(ids.as_buffer()) // 4
+            if size >= SHARD_TOKENS:
+                yield pa.Table.from_batches([*parts, batch.slice(start, at - start)])
+                parts, size, start = [], 0, at
+        if start < batch.num_rows:
+            parts.append(batch.slice(start))
+    if parts:
+        yield pa.Table.from_batches(parts)
+
+
 def pack(docs: DataFrame, tokenizer_file: str, length: int = SEQUENCE_TOKENS) -> DataFrame:
     """One row for each piece: ``(doc_id, start, length, ids, doc_tokens, sequence_id, offset)``.
 
     ``ids`` holds the piece's tokens as little-endian 32-bit numbers. Needs columns ``doc_id``
     and ``text``.
     """
-    with open(tokenizer_file, encoding="utf-8") as f:
-        shipped = docs.sparkSession.sparkContext.broadcast(f.read())
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = max(1, round(size / SHARD_BYTES))
+    tokens = tokenized(docs, tokenizer_file)
+    corpus = described(tokens)
+    shipped = tokens.sparkSession.sparkContext.broadcast(corpus)
+    sorted_docs = by_topic(tokens, corpus).select("doc_id", "ids")
+    # Sequences are numbered within their task, whose number makes them unique.
+    tasks = 1 << 24
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, first = TaskContext.get().partitionId(), 0
+        for shard in _shards(batches):
+            arrays = _arrays(shard["ids"])
+            doc, start, size, sequence, offset = np.array([*fill(arrays, length, shipped.value)], np.int64).T
+            columns = {
+                "doc_id": shard["doc_id"].combine_chunks().take(pa.array(doc)),
+                "start": start,
+                "length": size,
+                "ids": pa.array([arrays[d][s : s + n].tobytes() for d, s, n in zip(doc, start, size, strict=True)], pa.binary()),
+                "doc_tokens": np.array([len(a) for a in arrays], np.int64)[doc],
+                "sequence_id": (first + sequence) * tasks + task,
+                "offset": offset,
+            }
+            first += sequence[-1] + 1
+            yield pa.record_batch(columns)
 
-    def pack_shard(key: tuple, rows: pa.Table) -> pa.Table:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        rows = rows.sort_by([("doc_id", "ascending"), ("digest", "ascending")])
-        encoder, end = _encoder(shipped.value), np.array([END_TOKEN], "<u4").tobytes()
-        tokens = [np.frombuffer(b"".join([*encoder.of(t.as_py() or ""), end]), "<u4") for t in rows["text"]]
-        doc, start, size, sequence, offset = np.array([*fill(tokens, length)], np.int64).T
-        ids = [tokens[d][s : s + n].tobytes() for d, s, n in zip(doc, start, size, strict=True)]
-        columns = {
-            "doc_id": rows["doc_id"].take(pa.array(doc)),
-            "start": start,
-            "length": size,
-            "ids": pa.array(ids, pa.binary()),
-            "doc_tokens": np.array([len(t) for t in tokens], np.int64)[doc],
-            "sequence_id": sequence * shards + key[0].as_py(),
-            "offset": offset,
-        }
-        return pa.table(columns)
-
-    shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards))
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return (
-        docs.select(shard.alias("shard"), "doc_id", "text", F.xxhash64("text").alias("digest"))
-        .groupBy("shard")
-        .applyInArrow(
-            pack_shard,
-            f"doc_id {id_type}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long",
-        )
+    return sorted_docs.mapInArrow(
+        run,
+        f"doc_id {id_type}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long",
     )
 
 

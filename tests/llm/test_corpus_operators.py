@@ -148,6 +148,35 @@ def test_neighbours_share_a_sequence():
     assert together == {0: {0, 2}, 1: {1, 3}}
 
 
+def test_index_scores_equal_bm25_by_definition():
+    rng = np.random.default_rng(3)
+    docs = [np.minimum(rng.zipf(1.3, rng.integers(1, 60)), 200).astype("<u4") for _ in range(40)]
+    corpus = packing.Corpus.of([*docs, *docs[:7]])
+    index = packing.Index(docs, corpus)
+    mean = sum(map(len, [*docs, *docs[:7]])) / 47
+    for seed in range(0, 40, 9):
+        for doc, score in enumerate(index.scores(seed)):
+            expected = 0.0
+            for term in set(docs[seed].tolist()):
+                times, n = (docs[doc] == term).sum(), sum(term in d for d in [*docs, *docs[:7]])
+                norm = packing.K1 * (1 - packing.B + packing.B * len(docs[doc]) / mean)
+                expected += np.log(1 + (47 - n + 0.5) / (n + 0.5)) * times * (packing.K1 + 1) / (times + norm)
+            assert score == pytest.approx(expected, rel=1e-5)
+
+
+@needs_tokenizer
+def test_related_documents_meet_across_shards(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_TOKENS", 1500)
+    texts = [prose(150, k) for k in range(60)]
+    rows = [(k + 100 * copy, t + f" copy {copy}") for copy in range(2) for k, t in enumerate(texts)]
+    pieces = packing.pack(spark.createDataFrame(rows, "doc_id long, text string"), TOKENIZER, length=512).collect()
+    sequences = {}
+    for p in pieces:
+        sequences.setdefault(p["doc_id"], set()).add(p["sequence_id"])
+    assert len({p["sequence_id"] for p in pieces}) > 20
+    assert sum(bool(sequences[k] & sequences[k + 100]) for k in range(60)) >= 48
+
+
 def test_near_copies_form_classes(spark):
     base = prose(200, 7).split()
     near = [*base[:50], "changed", *base[51:]]
