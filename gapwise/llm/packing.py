@@ -43,10 +43,10 @@ K1, B = 1.2, 0.75
 
 
 @lru_cache(maxsize=2)
-def _encoder(content: str) -> ByWord[bytes]:
+def _encoder(content: str, width: int) -> ByWord[bytes]:
     tokenizer = load(content)
     merge = merger(tokenizer)
-    id_bytes = [i.to_bytes(4, "little") for i in range(tokenizer.get_vocab_size())]
+    id_bytes = [i.to_bytes(width, "little") for i in range(tokenizer.get_vocab_size())]
     merged: dict[str, bytes] = {}
 
     def encode_merged(pre_token: str) -> bytes:
@@ -58,7 +58,7 @@ def _encoder(content: str) -> ByWord[bytes]:
     def encode(words: list[str]) -> Iterator[bytes]:
         for word in words:
             if (found := pre_tokens(word)) is None:
-                yield np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+                yield np.array(tokenizer.encode(word, add_special_tokens=False).ids, f"<u{width}").tobytes()
             else:
                 yield b"".join([merged.get(p) or encode_merged(p) for p in found])
 
@@ -159,34 +159,37 @@ def fill(
             doc = next(alike, None)
 
 
-def tokenized(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """``(row, doc_id, ids)``, stored: every document's tokens as little-endian 32-bit numbers."""
+def tokenized(docs: DataFrame, tokenizer_file: str) -> tuple[DataFrame, str]:
+    """``(row, doc_id, ids)``, stored: every document's tokens, and the type of number that ``ids`` holds."""
     with open(tokenizer_file, encoding="utf-8") as f:
-        shipped = docs.sparkSession.sparkContext.broadcast(f.read())
+        content = f.read()
+    # Two bytes hold the ids of most vocabularies, which halves what is stored and shuffled.
+    width = 2 if load(content).get_vocab_size() < 1 << 16 else 4
+    shipped = docs.sparkSession.sparkContext.broadcast(content)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encoder, end = _encoder(shipped.value), END_TOKEN.to_bytes(4, "little")
+        encoder, end = _encoder(shipped.value, width), END_TOKEN.to_bytes(width, "little")
         for batch in batches:
             ids = [b"".join([*encoder.of(t.as_py() or ""), end]) for t in batch.column(2)]
             yield pa.record_batch([*batch.columns[:2], pa.array(ids, pa.binary())], ["row", "doc_id", "ids"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-    return stored(rows.mapInArrow(run, f"row long, doc_id {id_type}, ids binary"), "tokens")
+    return stored(rows.mapInArrow(run, f"row long, doc_id {id_type}, ids binary"), "tokens"), f"<u{width}"
 
 
-def _arrays(ids: pa.Array) -> list[np.ndarray]:
-    return [np.frombuffer(i.as_buffer(), "<u4") for i in ids]
+def _arrays(ids: pa.Array, kind: str) -> list[np.ndarray]:
+    return [np.frombuffer(i.as_buffer(), kind) for i in ids]
 
 
-def described(tokens: DataFrame) -> Corpus:
+def described(tokens: DataFrame, kind: str) -> Corpus:
     """Statistics over all documents. One row for each entry of the vocabulary is collected."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found_in, docs, size = np.zeros(0, np.int64), 0, 0
         for batch in batches:
-            arrays = _arrays(batch.column(0))
+            arrays = _arrays(batch.column(0), kind)
             if arrays:
                 part = Corpus.of(arrays)
                 more = np.zeros(max(len(found_in), len(part.found_in)), np.int64)
@@ -205,14 +208,14 @@ def described(tokens: DataFrame) -> Corpus:
     return Corpus(docs, size, found_in)
 
 
-def by_topic(tokens: DataFrame, corpus: Corpus) -> DataFrame:
+def by_topic(tokens: DataFrame, kind: str, corpus: Corpus) -> DataFrame:
     """The documents in the order of their topics, over tasks of about equal size."""
     order = tokens.sparkSession.sparkContext.broadcast(corpus.topic_order().astype(np.int32))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             topics = []
-            for ids in _arrays(batch.column(2)):
+            for ids in _arrays(batch.column(2), kind):
                 places, topic = order.value[ids], []
                 while len(topic) < TOPIC_TOKENS and len(places):
                     topic.append(places.min())
@@ -229,13 +232,13 @@ def by_topic(tokens: DataFrame, corpus: Corpus) -> DataFrame:
     )
 
 
-def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+def _shards(batches: Iterator[pa.RecordBatch], kind: str) -> Iterator[pa.Table]:
     """The rows in stretches of about ``SHARD_TOKENS``; ``ids`` is the second column."""
-    parts, size = [], 0
+    parts, size, width = [], 0, np.dtype(kind).itemsize
     for batch in batches:
         start = 0
         for at, ids in enumerate(batch.column(1), 1):
-            size += len(ids.as_buffer()) // 4
+            size += ids.as_buffer().size // width
             if size >= SHARD_TOKENS:
                 yield pa.Table.from_batches([*parts, batch.slice(start, at - start)])
                 parts, size, start = [], 0, at
@@ -251,23 +254,24 @@ def pack(docs: DataFrame, tokenizer_file: str, length: int = SEQUENCE_TOKENS) ->
     ``ids`` holds the piece's tokens as little-endian 32-bit numbers. Needs columns ``doc_id``
     and ``text``.
     """
-    tokens = tokenized(docs, tokenizer_file)
-    corpus = described(tokens)
+    tokens, kind = tokenized(docs, tokenizer_file)
+    corpus = described(tokens, kind)
     shipped = tokens.sparkSession.sparkContext.broadcast(corpus)
-    sorted_docs = by_topic(tokens, corpus).select("doc_id", "ids")
+    sorted_docs = by_topic(tokens, kind, corpus).select("doc_id", "ids")
     # Sequences are numbered within their task, whose number makes them unique.
     tasks = 1 << 24
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, first = TaskContext.get().partitionId(), 0
-        for shard in _shards(batches):
-            arrays = _arrays(shard["ids"])
+        for shard in _shards(batches, kind):
+            arrays = _arrays(shard["ids"], kind)
             doc, start, size, sequence, offset = np.array([*fill(arrays, length, shipped.value)], np.int64).T
+            ids = [arrays[d][s : s + n].astype("<u4").tobytes() for d, s, n in zip(doc, start, size, strict=True)]
             columns = {
                 "doc_id": shard["doc_id"].combine_chunks().take(pa.array(doc)),
                 "start": start,
                 "length": size,
-                "ids": pa.array([arrays[d][s : s + n].tobytes() for d, s, n in zip(doc, start, size, strict=True)], pa.binary()),
+                "ids": pa.array(ids, pa.binary()),
                 "doc_tokens": np.array([len(a) for a in arrays], np.int64)[doc],
                 "sequence_id": (first + sequence) * tasks + task,
                 "offset": offset,
