@@ -163,7 +163,7 @@ def tokenized(docs: DataFrame, tokenizer_file: str) -> tuple[DataFrame, str]:
     """``(row, doc_id, ids)``, stored: every document's tokens, and the type of number that ``ids`` holds."""
     with open(tokenizer_file, encoding="utf-8") as f:
         content = f.read()
-    # Two bytes hold the ids of most vocabularies, which halves what is stored and shuffled.
+    # Two bytes hold the ids of most vocabularies; less is then stored and shuffled.
     width = 2 if load(content).get_vocab_size() < 1 << 16 else 4
     shipped = docs.sparkSession.sparkContext.broadcast(content)
 
