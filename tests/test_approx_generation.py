@@ -111,6 +111,17 @@ def test_rewrite_goes_on_until_no_swap_improves(spark):
     assert gen.greedy_rewrite(again, tr.train(corpus)).first()["n_replaced"] == 0
 
 
+def test_rewrite_does_not_carry_its_rounds_along(spark, capsys):
+    # A made-up corpus and draft; the draft needs several rounds.
+    corpus = spark.createDataFrame(
+        [(s,) for s in ["one two three four five six seven"] * 60 + ["one bee three dog five fox seven"] * 6], "subject string"
+    )
+    drafts = spark.createDataFrame([(1, 1, "one bee three dog five fox seven")], "draft_id long, revision int, subject string")
+    capsys.readouterr()
+    gen.greedy_rewrite(drafts, tr.train(corpus)).explain()
+    assert capsys.readouterr().out.count("Scan ExistingRDD") == 1
+
+
 def test_rewrite_only_improves(spark, small):
     rows = generation.rewrite_subject_greedy(spark, small).collect()
     assert rows
