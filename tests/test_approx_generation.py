@@ -129,3 +129,17 @@ def test_rewrite_only_improves(spark, small):
         assert r["fit_after"] >= r["fit_before"]
         if r["n_replaced"] == 0:
             assert r["rewritten"] == r["original"]
+
+
+def test_repeated_phrases_are_looked_up_once(spark, monkeypatch):
+    # A made-up corpus, and a draft that repeats one word and improves from its start to its end.
+    texts = ["red blue red blue red", "red red red red", "blue red blue"]
+    corpus = spark.createDataFrame([(t,) for t in texts for _ in range(10)], "subject string")
+    drafts = spark.createDataFrame([(1, 1, " ".join(["red"] * 90))], "draft_id long, revision int, subject string")
+    lookups = []
+    swaps = gen.Scorer.swaps
+    monkeypatch.setattr(gen.Scorer, "swaps", lambda self, near: lookups.append(1) or swaps(self, near))
+    row = gen.greedy_rewrite(drafts, tr.train(corpus)).first()
+    assert row["fit_after"] > row["fit_before"]
+    assert row["n_replaced"] > 20 and row["rewritten"].count("blue") > 20
+    assert len(lookups) < 12
