@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gapwise.functions.grams import utc_day
 from gapwise.jobs import drafts as draft_jobs
+from gapwise.plans import daily_models
 from gapwise.plans import suggestions as sug
 from gapwise.plans import training as tr
 from gapwise.sources import corpus, model_store
@@ -72,3 +73,12 @@ def test_drafts_get_the_model_of_their_day(spark, data_root, name):
         assert rows(found) == rows(expected)
         model.release()
     assert report.select("draft_id", "revision", "orig_ngram").distinct().count() == report.count()
+
+
+def test_rare_ngrams_of_one_context_are_summed(spark):
+    # Made-up n-grams of words that are in no day's vocabulary.
+    rows = [("g", f"a{i}", f"b{i}", f"c{i}", 1, 2) for i in range(50)]
+    counts = spark.createDataFrame(rows, "kind string, p0 string, p1 string, p2 string, day_id int, count long")
+    since = spark.createDataFrame([], "token string, since int")
+    changes = [tuple(r) for r in daily_models.context_changes(counts, since).collect()]
+    assert changes == [("<unk> # <unk>", "<unk>", 2, 100)]
