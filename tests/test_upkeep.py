@@ -11,7 +11,7 @@ from gapwise.plans import daily_models
 from gapwise.plans import suggestions as sug
 from gapwise.plans import training as tr
 from gapwise.sources import corpus, model_store
-from gapwise.streaming import incremental
+from gapwise.streaming import counts_store, incremental
 
 
 def rows(df):
@@ -58,6 +58,15 @@ def test_lines_that_were_never_in_can_not_be_removed(spark, lines, scratch_dir):
     assert model_store.latest_version(spark, scratch_dir) == 0
 
 
+def test_lines_are_counted_without_functions_run_by_element(spark, lines):
+    counts = counts_store.batch_counts(lines)
+    # Functions applied to each element of an array are interpreted, which took most of the time.
+    assert "lambda" not in counts._jdf.queryExecution().optimizedPlan().toString()
+    found = {(r["kind"], r["p0"], r["p1"], r["p2"]): r["count"] for r in counts.collect()}
+    assert found["t", "ready", None, None] == found["g", "is", "ready", "<eos>"] > 0
+    assert found["t", "win", None, None] == found["g", "<sos>", "win", "a"] == 20
+
+
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
 def test_drafts_get_the_model_of_their_day(spark, data_root, name):
     data_dir = os.path.join(data_root, name)
