@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gapwise.jobs.streams import ALLOWED_LATE_DAYS
+from gapwise.params import DEFAULT
 from gapwise.plans import training as tr
 from gapwise.sources import model_store as store
 from gapwise.streaming import daily_counts, incremental, reports, wording_changes
@@ -158,6 +159,26 @@ def test_daily_update_continues_after_a_stop(spark, lines, scratch_dir, monkeypa
     assert _hints(incremental.published_hints(spark, root)) == _hints(tr.train(lines).hints)
 
 
+@pytest.mark.parametrize("cap", [1_000_000, 3])
+def test_every_day_of_a_backlog_gets_its_own_model(spark, lines, scratch_dir, monkeypatch, cap):
+    params = DEFAULT.with_(max_vocab_size=cap, min_term_freq=2)
+
+    def retrain(*args):
+        raise AssertionError("a model was built from all counts again")
+
+    if cap > 3:
+        monkeypatch.setattr(incremental, "_write_tables", retrain)
+    incremental.update_daily(spark, lines, scratch_dir, params)
+    for day in (1, 2, 3, 4, 9):
+        expected = tr.train(lines.where(F.col("ingested_at") < _ts(day + 1, 0)), params)
+        version = _unix_day(day)
+        hints = store.hints_read(spark, store.version_path(scratch_dir, "hints", version))
+        vocab = spark.read.parquet(store.version_path(scratch_dir, "vocabulary", version))
+        assert _hints(hints) == _hints(expected.hints)
+        assert sorted(map(tuple, vocab.collect())) == sorted(map(tuple, expected.vocab.collect()))
+        assert store.read_params(spark, store.version_path(scratch_dir, "params", version)) == (params, expected.vocab_size)
+
+
 def _unix_day(day):
     return int(_ts(day).timestamp()) // 86400
 
