@@ -44,3 +44,17 @@ def test_fewer_words_than_numbers(spark):
     filler = spark.createDataFrame(counts, "masked_ngram string, word string, numerator long")
     check(wv.word_vectors(filler), filler.collect())
     assert wv.word_vectors(filler.limit(0)).collect() == []
+
+
+def test_blocks_return_one_sum_per_word(spark):
+    # Made-up entries: 12 words in 60 gaps.
+    entries = [(f"c{c}", f"w{w:02}", 1.0 + (c * w) % 5) for c in range(60) for w in range(12) if (c + w) % 3]
+    table = np.zeros((12, 60))
+    for context, word, m in entries:
+        table[int(word[1:]), int(context[1:])] = m
+    blocks = wv.in_blocks(spark.createDataFrame(entries, "context string, word string, m double"), 4)
+    assert sorted(len(set(r["words"])) == len(r["words"]) for r in blocks.collect()) == [True] * 4
+    values = np.random.default_rng(1).normal(size=(12, len(wv.COLUMNS)))
+    rows = spark.createDataFrame([(f"w{i:02}", *v) for i, v in enumerate(values.tolist())], ["word", *wv.COLUMNS])
+    found = wv.through(blocks, rows).orderBy("word").select(wv.IMAGES).collect()
+    assert np.allclose(np.array(found), table @ table.T @ values)
