@@ -1,6 +1,7 @@
 """Models that change: lines taken out again, and drafts scored with the model of their day."""
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -91,3 +92,40 @@ def test_rare_ngrams_of_one_context_are_summed(spark):
     since = spark.createDataFrame([], "token string, since int")
     changes = [tuple(r) for r in daily_models.context_changes(counts, since).collect()]
     assert changes == [("<unk> # <unk>", "<unk>", 2, 100)]
+
+
+def test_words_below_the_hints_are_summed_before_days_multiply_them(spark):
+    # Made-up counts: 40 frequent words and 30 rare ones between the same neighbours.
+    rows = [("a # b", f"often{i}", 1, 9) for i in range(40)] + [("a # b", f"rare{i}", 2, 1) for i in range(30)]
+    changes = spark.createDataFrame(rows, "masked_ngram string, word string, day_id int, change long")
+    asked = spark.createDataFrame([("a # b", d) for d in range(2, 12)], "masked_ngram string, day_id int")
+    found = daily_models.fillers_on(changes, asked).where("day_id = 11").collect()
+    counts = {r["word"]: r["numerator"] for r in found}
+    assert counts == {f"often{i}": 9 for i in range(40)} | {"<unk>": 30}
+
+
+def test_hints_and_totals_stay_when_counts_fall(spark):
+    # Made-up counts that rise and fall, with many ties, markers among the words and a context with few words.
+    draw, left, rows = random.Random(3), {}, []
+    for day in range(1, 9):
+        for context, n in (("a # b", 25), ("<unk> # b", 25), ("few # b", 3)):
+            for word in [f"w{i}" for i in range(n)] + ["<unk>", "<eos>"]:
+                change = draw.choice([0, 0, 1, 2, 7, -left.get((context, word), 0)])
+                left[context, word] = left.get((context, word), 0) + change
+                rows += [(context, word, day, change)] * (change != 0)
+    changes = spark.createDataFrame(rows, "masked_ngram string, word string, day_id int, change long")
+    days = [(c, d) for c in ("a # b", "<unk> # b", "few # b", "new # b") for d in (0, 2, 3, 6, 9)]
+    found = {}
+    for r in daily_models.fillers_on(changes, spark.createDataFrame(days, "masked_ngram string, day_id int")).collect():
+        found.setdefault((r["masked_ngram"], r["day_id"]), {})[r["word"]] = r["numerator"]
+
+    def best(counts):
+        return sorted((-n, w) for w, n in counts.items() if w[0] != "<")[:5], sum(counts.values())
+
+    for context, day in days:
+        counts = {}
+        for c, word, at, change in rows:
+            if c == context and at <= day:
+                counts[word] = counts.get(word, 0) + change
+        expected = {w: n for w, n in counts.items() if n > 0}
+        assert best(found.get((context, day), {})) == best(expected)
