oov_replace_tokens: hold a text once for its row, not once for each token

Symptom: mapping tokens to the vocabulary spills to disk while it puts the tokens of each row together again.
Evidence: the rows to regroup held the whole text beside every single token; their stage spilled 423 MB at 0.09 GB and took half of the time.
Fix: a row's other columns travel with its first token only and are picked up again when the row is complete.
Effect: at 1 GB of input CPU 1114 -> 923 s, shuffle 3.82 -> 3.82 GB, spill 3.63 -> 0.00 GB, read 2.18 -> 2.18 GB, longest task 53 -> 23 s, peak JVM execution memory of a task 243 -> 243 MB; at 6 GB of input CPU 5632 -> 3224 s, shuffle 20.02 -> 20.02 GB, spill 20.06 -> 4.55 GB, read 11.84 -> 11.84 GB, longest task 108 -> 29 s, peak JVM execution memory of a task 273 -> 273 MB; with hot keys, at 1 GB of input CPU 1338 -> 748 s, shuffle 3.82 -> 3.82 GB, spill 3.62 -> 0.00 GB, read 2.18 -> 2.18 GB, longest task 64 -> 20 s, peak JVM execution memory of a task 243 -> 243 MB.

@@ -173,6 +173,9 @@ def oov_replace_tokens(
     exploded = tokens_df.withColumn("_row", F.monotonically_increasing_id()).select(
         "_row", *others, F.posexplode_outer(tokens_col).alias("_pos", "_tok")
     )
+    # A row's other columns travel with its first token only, so that its text isn't held once for each token.
+    once = [c for c in others if c not in group_cols]
+    exploded = exploded.withColumns({c: F.when(F.coalesce("_pos", F.lit(0)) == 0, F.col(c)) for c in once})
     mapped = map_to_vocab(
         exploded, ["_tok"], vocab, params, broadcastable=broadcastable, group_cols=group_cols
     )
@@ -180,6 +183,6 @@ def oov_replace_tokens(
         F.filter(F.collect_list(F.struct("_pos", "_tok")), lambda p: p["_pos"].isNotNull())
     )
     return mapped.groupBy("_row").agg(
-        *[F.first(c).alias(c) for c in others],
+        *[F.first(c, ignorenulls=True).alias(c) for c in others],
         F.transform(pairs, lambda p: p["_tok"]).alias(tokens_col),
     ).drop("_row")

@@ -195,3 +195,23 @@ def test_save_and_load_round_trip(spark, corpus, scratch_dir):
     assert loaded.vocab_size == 8 and loaded.params == ModelParams()
     assert {r["masked_ngram"]: r["hint_words"] for r in loaded.hints.collect()} == EXPECTED_HINTS
     assert loaded.hints.rdd.getNumPartitions() == 1
+
+
+def test_texts_travel_with_one_token_of_their_row(spark, monkeypatch):
+    # Made-up rows: texts that are null or repeated, and tokens that are none, null or repeated.
+    made = [("a b a", 1, ["a", "b", "a"]), ("a b a", 1, ["a", "b", "a"]), (None, None, ["b", "a", None]), ("", 2, []), ("x", 3, None)]
+    tokens = spark.createDataFrame(made, "text string, weight int, tokens array<string>")
+    vocab = spark.createDataFrame([("a", 5)], "token string, count long")
+    looked_up, lookup = [], vc.map_to_vocab
+
+    def noted(df, *args, **options):
+        looked_up.append(df)
+        return lookup(df, *args, **options)
+
+    monkeypatch.setattr(vc, "map_to_vocab", noted)
+    found = [tuple(r) for r in vc.oov_replace_tokens(tokens, vocab).select("text", "weight", "tokens").collect()]
+    u = "<unk>"
+    expected = [("a b a", 1, ["a", u, "a"])] * 2 + [(None, None, [u, "a", None]), ("", 2, []), ("x", 3, [])]
+    assert sorted(found, key=str) == sorted(expected, key=str)
+    assert looked_up[0].count() == 11
+    assert looked_up[0].where("text is not null").count() == 4
